@@ -8,10 +8,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from macrospark.plans import reports
+from macrospark import schemas, storage
+from macrospark.operators import audits, history, series
+from macrospark.operators.reshape import pivot_wide as _pivot_wide
+from macrospark.plans import load, reports, sinks, warehouse
+from macrospark.plans.cache import ReportCache
 from macrospark.plans.warehouse import star_join as _star_join
+from macrospark.sources import parsing, requests, responses
 from macrospark.sources.tables import Tables
 
 
@@ -21,7 +25,6 @@ def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
-    from macrospark import schemas
     return _report_rows(spark, folder).select(*schemas.REPORT_COLUMNS)
 
 
@@ -97,8 +100,7 @@ def trend_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Report percentage changes reshaped to year x country without aggregating."""
-    from macrospark.operators.reshape import pivot_wide as _pivot
-    return _pivot(_report(spark, folder), "year", "country", "fx_yoy_volatility_pct")
+    return _pivot_wide(_report(spark, folder), "year", "country", "fx_yoy_volatility_pct")
 
 
 def trend_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,5 +132,324 @@ def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the stored country dimension: the seeding guard."""
-    from macrospark.plans.warehouse import row_count as _row_count
-    return _row_count(Tables(spark, folder).wh_countries)
+    return warehouse.row_count(Tables(spark, folder).wh_countries)
+
+
+# ---------------------------------------------------------------- responses
+
+def _inputs(spark: SparkSession, folder: str) -> load.LoadInputs:
+    t = Tables(spark, folder)
+    return load.LoadInputs(t.countries, t.indicator_specs, t.rate_overrides, t.rate_responses,
+                           t.indicator_responses)
+
+
+def _rates_checked(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.with_rate_checks(responses.distinct_responses(Tables(spark, folder).rate_responses))
+
+
+def _indicators_checked(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.with_indicator_checks(
+        responses.distinct_responses(Tables(spark, folder).indicator_responses))
+
+
+def source_requests(spark: SparkSession, folder: str, start_year: int = schemas.DEFAULT_START_YEAR) -> DataFrame:
+    """The requests a load run makes: rates per entity, indicators per entity
+    and indicator; currencies with overrides are not requested."""
+    t = Tables(spark, folder)
+    return requests.source_requests(t.countries, t.indicator_specs,
+                                    series.override_cleanup(t.rate_overrides), start_year)
+
+
+def response_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed rate response exactly once."""
+    return responses.distinct_responses(Tables(spark, folder).rate_responses)
+
+
+def rate_response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each rate response is usable, and why not."""
+    return responses.rate_response_validation(Tables(spark, folder).rate_responses)
+
+
+def indicator_response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each indicator response is usable, and why not."""
+    return responses.indicator_response_validation(Tables(spark, folder).indicator_responses)
+
+
+def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable responses of both sources with their reasons."""
+    t = Tables(spark, folder)
+    return responses.response_quarantine(t.rate_responses, t.indicator_responses, t.indicator_specs)
+
+
+def latest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The response a load uses per entity and measure."""
+    t = Tables(spark, folder)
+    return responses.latest_responses(t.countries, t.indicator_specs, t.rate_responses, t.indicator_responses)
+
+
+def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rate date key with the year a load reads from it."""
+    return parsing.date_keys(Tables(spark, folder).rate_responses)
+
+
+def rate_json_explode(spark: SparkSession, folder: str) -> DataFrame:
+    """One quote row per usable rate response and date."""
+    return parsing.rate_json_explode(Tables(spark, folder).rate_responses)
+
+
+def indicator_json_explode(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of each usable indicator response."""
+    t = Tables(spark, folder)
+    return parsing.indicator_json_explode(t.indicator_responses, t.indicator_specs)
+
+
+def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator observations that carry a value."""
+    return parsing.drop_missing(indicator_json_explode(spark, folder))
+
+
+# ------------------------------------------------------------------- series
+
+def override_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """One override rate per currency and year, latest entry winning."""
+    return series.override_cleanup(Tables(spark, folder).rate_overrides)
+
+
+def series_override(spark: SparkSession, folder: str) -> DataFrame:
+    """The override series of every entity whose currency has overrides."""
+    t = Tables(spark, folder)
+    return series.series_override(t.countries, series.override_cleanup(t.rate_overrides))
+
+
+def annual_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual mean of each usable rate response's quotes."""
+    return series.annual_mean(parsing.rate_json_explode(Tables(spark, folder).rate_responses))
+
+
+def constant_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate 1.0 for each requested year of every unusable rate response."""
+    return series.constant_fallback(_rates_checked(spark, folder))
+
+
+def empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable indicator responses."""
+    return series.empty_fallback(_indicators_checked(spark, folder))
+
+
+def rate_annual_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's annual rate series with its origin."""
+    t = Tables(spark, folder)
+    return series.rate_annual_series(t.countries, t.rate_overrides, _rates_checked(spark, folder))
+
+
+def indicator_annual_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's annual growth and inflation series."""
+    t = Tables(spark, folder)
+    return series.indicator_annual_series(t.countries, t.indicator_specs, _indicators_checked(spark, folder))
+
+
+def align_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate, growth and inflation aligned by entity and year."""
+    return load.aligned_series(_inputs(spark, folder))
+
+
+def normalize_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts with NaN measures turned into NULL."""
+    return series.normalize_measures(Tables(spark, folder).wh_facts)
+
+
+# ------------------------------------------------------------------ history
+
+def quote_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily quote per currency and date, latest response winning."""
+    return history.quote_history_merge(_rates_checked(spark, folder))
+
+
+def currency_annual_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual mean per currency over every quote ever landed."""
+    return history.currency_annual_history(quote_history_merge(spark, folder))
+
+
+def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote days per currency and year."""
+    return history.quote_coverage(quote_history_merge(spark, folder))
+
+
+def approx_quote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of daily quotes."""
+    return history.approx_quote_quantiles(quote_history_merge(spark, folder))
+
+
+def indicator_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One current indicator value per source, measure and year."""
+    return history.indicator_history_merge(_indicators_checked(spark, folder),
+                                           Tables(spark, folder).indicator_specs)
+
+
+def rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual rates revised between consecutive usable responses."""
+    return history.rate_revisions(_rates_checked(spark, folder))
+
+
+def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator values revised between consecutive usable responses."""
+    return history.indicator_revisions(_indicators_checked(spark, folder), Tables(spark, folder).indicator_specs)
+
+
+# ------------------------------------------------------------------- audits
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run: span, attempts, fallbacks and indicator failures."""
+    return audits.run_health(_rates_checked(spark, folder), _indicators_checked(spark, folder))
+
+
+def retry_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity requests retried within a run."""
+    return audits.retry_stats(_rates_checked(spark, folder))
+
+
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lateness per source and request date."""
+    t = Tables(spark, folder)
+    return audits.late_landings(responses.distinct_responses(t.rate_responses),
+                                responses.distinct_responses(t.indicator_responses))
+
+
+def shared_currency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs where entities sharing a currency ended differently."""
+    return audits.shared_currency_conflicts(_rates_checked(spark, folder))
+
+
+def fallback_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rates the next load would overwrite with the fallback."""
+    t = Tables(spark, folder)
+    return audits.fallback_exposure(t.countries, t.rate_overrides, _rates_checked(spark, folder),
+                                    t.wh_countries, t.wh_years, t.wh_facts)
+
+
+def rate_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rates against annual means of the merged quote history."""
+    t = Tables(spark, folder)
+    return audits.rate_reconciliation(_star_join(t.wh_facts, t.wh_countries, t.wh_years),
+                                      currency_annual_history(spark, folder))
+
+
+def override_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Override rates against annual means of landed quotes."""
+    t = Tables(spark, folder)
+    return audits.override_drift(series.override_cleanup(t.rate_overrides), currency_annual_history(spark, folder))
+
+
+def dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Disagreements between the stored country dimension and the registry."""
+    t = Tables(spark, folder)
+    return audits.dimension_drift(t.countries, t.wh_countries)
+
+
+def fact_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan keys, repeated keys and NaN measures in the stored facts."""
+    t = Tables(spark, folder)
+    return audits.fact_integrity_check(t.wh_facts, t.wh_countries, t.wh_years)
+
+
+def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the next load's upsert would do to the stored facts."""
+    t = Tables(spark, folder)
+    return audits.upsert_change_summary(load.load_batch(_inputs(spark, folder), t.wh_countries, t.wh_years),
+                                        t.wh_facts)
+
+
+def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Years covered by the latest indicator data per entity and measure."""
+    t = Tables(spark, folder)
+    checked = _indicators_checked(spark, folder)
+    return audits.indicator_coverage(
+        responses.entity_indicator_pairs(t.countries, t.indicator_specs),
+        series.indicator_annual_series(t.countries, t.indicator_specs, checked),
+        responses.latest_indicator_responses(t.countries, t.indicator_specs, checked))
+
+
+def unmapped_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that key resolution drops, with the reason."""
+    t = Tables(spark, folder)
+    return warehouse.unmapped_staged_rows(load.aligned_series(_inputs(spark, folder)), t.wh_countries, t.wh_years)
+
+
+# ---------------------------------------------------------------- warehouse
+
+def entity_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogate keys from 100 in registry order."""
+    return warehouse.entity_dimension(Tables(spark, folder).countries)
+
+
+def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly time dimension: generated when the country dimension is
+    empty, otherwise as stored."""
+    t = Tables(spark, folder)
+    return warehouse.time_dimension(spark, t.wh_countries, t.wh_years)
+
+
+def _restored(spark: SparkSession, folder: str, name: str) -> warehouse.Warehouse:
+    """A warehouse in a fresh folder holding the stored tables of ``folder``."""
+    t = Tables(spark, folder)
+    wh = warehouse.Warehouse(spark, storage.new_folder(spark, name))
+    return wh.restore(t.wh_countries, t.wh_years, t.wh_facts)
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Initialise the star tables (seeding only an empty country dimension)
+    and return the country dimension."""
+    wh = _restored(spark, folder, "init")
+    wh.init(Tables(spark, folder).countries)
+    return wh.countries()
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned series mapped to stored surrogate keys."""
+    t = Tables(spark, folder)
+    return load.load_batch(_inputs(spark, folder), t.wh_countries, t.wh_years)
+
+
+def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts after upserting the load batch, rewritten on disk."""
+    wh = _restored(spark, folder, "upsert")
+    batch = load.load_batch(_inputs(spark, folder), wh.countries(), wh.years())
+    return wh.upsert_facts(batch)
+
+
+def etl_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after loading the latest landed responses."""
+    wh = _restored(spark, folder, "load")
+    cache = ReportCache(lambda: reports.report_rows(wh.facts(), wh.countries(), wh.years()))
+    wh.on_change(cache.invalidate)
+    return load.etl_load(wh, _inputs(spark, folder))
+
+
+def replay_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table rebuilt by applying every landed run in order."""
+    t = Tables(spark, folder)
+    return load.replay_run_history(spark, _inputs(spark, folder), t.wh_countries, t.wh_years, t.wh_facts)
+
+
+def report_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The report materialised once for the views that read it."""
+    t = Tables(spark, folder)
+    cache = ReportCache(lambda: reports.report_rows(t.wh_facts, t.wh_countries, t.wh_years)
+                        .select(*schemas.REPORT_COLUMNS))
+    return cache.get()
+
+
+# -------------------------------------------------------------------- sinks
+
+def csv_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The full report written as a CSV extract and read back."""
+    path = storage.new_folder(spark, "extract")
+    sinks.export_csv(reports.order_report(_report(spark, folder)), path)
+    return sinks.read_csv(spark, path, sinks.REPORT_SCHEMA)
+
+
+def ledger_export_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's ledger written to its own folder and read back."""
+    path = storage.new_folder(spark, "ledgers")
+    sinks.export_ledgers(_report(spark, folder), path)
+    return sinks.read_ledgers(spark, path)
