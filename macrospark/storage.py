@@ -85,6 +85,12 @@ class SnapshotTable:
         df = self.read()
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The latest complete snapshot older than ``version``: the state a
+        retried step ``version`` must start from."""
+        older = [v for v in self.versions() if v < version]
+        return self.read(older[-1]) if older else None
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as snapshot ``version`` (overwriting a retried one) and
         return it read back, which also cuts the lineage."""
