@@ -239,13 +239,14 @@ def empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def rate_annual_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's annual rate series with its origin."""
     t = Tables(spark, folder)
-    return series.rate_annual_series(t.countries, t.rate_overrides, _rates_checked(spark, folder))
+    return series.rate_annual_series(t.countries, t.rate_overrides, responses.distinct_responses(t.rate_responses))
 
 
 def indicator_annual_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's annual growth and inflation series."""
     t = Tables(spark, folder)
-    return series.indicator_annual_series(t.countries, t.indicator_specs, _indicators_checked(spark, folder))
+    return series.indicator_annual_series(t.countries, t.indicator_specs,
+                                          responses.distinct_responses(t.indicator_responses))
 
 
 def align_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,11 +363,13 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Years covered by the latest indicator data per entity and measure."""
     t = Tables(spark, folder)
-    checked = _indicators_checked(spark, folder)
+    inds = responses.distinct_responses(t.indicator_responses)
+    latest = responses.latest_indicator_responses(t.countries, t.indicator_specs, inds)
+    usable = responses.with_indicator_checks(responses.chosen(inds, latest)).select("response_id", "usable")
     return audits.indicator_coverage(
         responses.entity_indicator_pairs(t.countries, t.indicator_specs),
-        series.indicator_annual_series(t.countries, t.indicator_specs, checked),
-        responses.latest_indicator_responses(t.countries, t.indicator_specs, checked))
+        series.indicator_annual_series(t.countries, t.indicator_specs, inds),
+        latest.join(usable, "response_id"))
 
 
 def unmapped_staged_rows(spark: SparkSession, folder: str) -> DataFrame:

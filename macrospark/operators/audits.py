@@ -102,9 +102,9 @@ def fallback_exposure(countries: DataFrame, rate_overrides: DataFrame, rate_chec
     """Stored rates the next load would overwrite with the constant fallback."""
     overridden = override_cleanup(rate_overrides).select("currency_code").distinct()
     fetched = countries.join(overridden, "currency_code", "left_anti")
-    latest = (latest_rate_responses(fetched, rate_checked).where(~F.col("usable"))
-              .select("country_code", "response_id"))
+    latest = latest_rate_responses(fetched, rate_checked).select("country_code", "response_id")
     failing = (rate_checked.join(latest, ["country_code", "response_id"], "left_semi")
+               .where(~F.col("usable"))
                .select("country_code", "reason", url_start_year("url").alias("_start")))
     years = failing.select("country_code", "reason",
                            F.explode(F.when(F.col("_start") <= last_year,

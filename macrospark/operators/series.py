@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from macrospark import schemas
 from macrospark.functions.columns import nan_to_null, url_start_year
 from macrospark.sources.parsing import drop_missing, indicator_items, rate_quotes
-from macrospark.sources.responses import latest_indicator_responses, latest_rate_responses
+from macrospark.sources.responses import (
+    latest_indicator_responses, latest_rate_responses, with_indicator_checks, with_rate_checks)
 
 
 def clean_currency(c) -> F.Column:
@@ -58,20 +59,22 @@ def empty_fallback(indicator_checked: DataFrame) -> DataFrame:
     return indicator_checked.where(F.col("usable")).select("response_id", "source_code", "indicator_code")
 
 
-def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_checked: DataFrame) -> DataFrame:
-    """(country_code, year, fx_rate, origin) per entity.
+def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_responses: DataFrame) -> DataFrame:
+    """(country_code, year, fx_rate, origin) per entity from distinct landed
+    rate responses.
 
     Entities with overridden currencies take the override series ('override').
     Others take their latest rate response only: its annual means when usable
-    ('source'), else the constant fallback over its range ('fallback').
+    ('source'), else the constant fallback over its range ('fallback'). The
+    latest response is chosen from metadata, so only chosen bodies are parsed.
     """
     cleaned = override_cleanup(rate_overrides)
     overridden = series_override(countries, cleaned).withColumn("origin", F.lit("override"))
     fetched_entities = countries.join(cleaned.select("currency_code").distinct(), "currency_code", "left_anti")
-    latest = (latest_rate_responses(countries, rate_checked)
+    latest = (latest_rate_responses(countries, rate_responses)
               .join(fetched_entities.select("country_code"), "country_code", "left_semi")
               .select("country_code", "response_id"))
-    chosen = rate_checked.join(latest, ["country_code", "response_id"], "left_semi")
+    chosen = with_rate_checks(rate_responses.join(latest, ["country_code", "response_id"], "left_semi"))
     source = (annual_mean(rate_quotes(chosen))
               .join(latest, "response_id")
               .select("country_code", "year", "fx_rate", F.lit("source").alias("origin")))
@@ -81,13 +84,14 @@ def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_che
 
 
 def indicator_annual_series(countries: DataFrame, indicator_specs: DataFrame,
-                            indicator_checked: DataFrame) -> DataFrame:
-    """(country_code, measure, year, value) from each entity's latest usable
-    indicator response per indicator; a year listed twice takes the later item."""
-    latest = (latest_indicator_responses(countries, indicator_specs, indicator_checked)
-              .where(F.col("usable"))
+                            indicator_responses: DataFrame) -> DataFrame:
+    """(country_code, measure, year, value) from each entity's latest indicator
+    response per indicator when it is usable; a year listed twice takes the
+    later item. Only the chosen bodies are parsed."""
+    latest = (latest_indicator_responses(countries, indicator_specs, indicator_responses)
               .select("country_code", "response_id"))
-    chosen = indicator_checked.join(latest.select("response_id").distinct(), "response_id", "left_semi")
+    chosen = with_indicator_checks(
+        indicator_responses.join(latest.select("response_id").distinct(), "response_id", "left_semi"))
     values = drop_missing(indicator_items(chosen, indicator_specs))
     return (values.join(latest, "response_id")
             .groupBy("country_code", "measure", "year")

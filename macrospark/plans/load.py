@@ -28,11 +28,11 @@ class LoadInputs:
     rate_responses: DataFrame
     indicator_responses: DataFrame
 
-    def checked_rates(self) -> DataFrame:
-        return with_rate_checks(distinct_responses(self.rate_responses))
+    def distinct_rates(self) -> DataFrame:
+        return distinct_responses(self.rate_responses)
 
-    def checked_indicators(self) -> DataFrame:
-        return with_indicator_checks(distinct_responses(self.indicator_responses))
+    def distinct_indicators(self) -> DataFrame:
+        return distinct_responses(self.indicator_responses)
 
     def up_to(self, end_col) -> "LoadInputs":
         """Only responses requested at or before ``end_col`` (a literal timestamp)."""
@@ -41,19 +41,15 @@ class LoadInputs:
                           self.indicator_responses.where(F.col("requested_at") <= end_col))
 
 
-def aligned_series(inputs: LoadInputs, rate_checked: DataFrame | None = None,
-                   indicator_checked: DataFrame | None = None) -> DataFrame:
-    rate_checked = inputs.checked_rates() if rate_checked is None else rate_checked
-    indicator_checked = inputs.checked_indicators() if indicator_checked is None else indicator_checked
-    rates = rate_annual_series(inputs.countries, inputs.rate_overrides, rate_checked)
-    inds = indicator_annual_series(inputs.countries, inputs.indicator_specs, indicator_checked)
+def aligned_series(inputs: LoadInputs) -> DataFrame:
+    rates = rate_annual_series(inputs.countries, inputs.rate_overrides, inputs.distinct_rates())
+    inds = indicator_annual_series(inputs.countries, inputs.indicator_specs, inputs.distinct_indicators())
     return align_series(inputs.countries, rates, inds)
 
 
-def load_batch(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame,
-               rate_checked: DataFrame | None = None, indicator_checked: DataFrame | None = None) -> DataFrame:
+def load_batch(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame) -> DataFrame:
     """The fact rows one load writes, keyed against the stored dimensions."""
-    return resolve_keys(aligned_series(inputs, rate_checked, indicator_checked), dim_countries, dim_time)
+    return resolve_keys(aligned_series(inputs), dim_countries, dim_time)
 
 
 def etl_load(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
@@ -65,10 +61,10 @@ def etl_load(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
     warehouse (such as a materialised report) are invalidated by the write.
     """
     warehouse.init(inputs.countries)
-    rate_checked = inputs.checked_rates()
-    indicator_checked = inputs.checked_indicators()
-    warehouse.write_quarantine(quarantine(rate_checked, indicator_checked, inputs.indicator_specs))
-    batch = load_batch(inputs, warehouse.countries(), warehouse.years(), rate_checked, indicator_checked)
+    warehouse.write_quarantine(quarantine(with_rate_checks(inputs.distinct_rates()),
+                                          with_indicator_checks(inputs.distinct_indicators()),
+                                          inputs.indicator_specs))
+    batch = load_batch(inputs, warehouse.countries(), warehouse.years())
     return warehouse.upsert_facts(batch)
 
 

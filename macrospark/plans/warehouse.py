@@ -197,6 +197,11 @@ class Warehouse:
         current = self.facts()
         batch = dedup_batch(batch.select(*schemas.WH_FACTS.fieldNames(), *([order_by] if order_by else [])),
                             keys, order_by)
+        # Stage the batch once: it is read twice below, and its plan (parsing
+        # and aligning responses) is the expensive part of a load.
+        batch_path = storage.new_folder(self.spark, "fact-batch")
+        batch.write.parquet(batch_path)
+        batch = self.spark.read.schema(schemas.WH_FACTS).parquet(batch_path)
         touched = batch.select("time_key").distinct()
         merged = upsert(current.join(touched, "time_key", "left_semi"), batch, keys)
         staging = storage.new_folder(self.spark, "fact-staging")

@@ -104,32 +104,42 @@ def entity_indicator_pairs(countries: DataFrame, indicator_specs: DataFrame) ->
             .select("country_code", "source_code", "_spec.indicator_code", "_spec.measure"))
 
 
-def latest_rate_responses(countries: DataFrame, rate_checked: DataFrame) -> DataFrame:
+def latest_rate_responses(countries: DataFrame, rate_responses: DataFrame) -> DataFrame:
     """Per registry entity, its latest rate response by requested_at (ties to
-    the greater response_id); landing time plays no part."""
-    meta = rate_checked.select("country_code", "response_id", "run_id", "requested_at", "usable")
+    the greater response_id); landing time and usability play no part, so the
+    choice needs only response metadata and no body is parsed for it."""
+    meta = rate_responses.select("country_code", "response_id", "run_id", "requested_at")
     latest = latest_per_key(meta, ["country_code"], RESPONSE_ORDER)
     return (latest.join(countries.select("country_code").distinct(), "country_code")
             .withColumn("measure", F.lit("fx_rate")))
 
 
 def latest_indicator_responses(countries: DataFrame, indicator_specs: DataFrame,
-                               indicator_checked: DataFrame) -> DataFrame:
+                               indicator_responses: DataFrame) -> DataFrame:
     """Per registry entity and indicator, the latest indicator response."""
-    meta = indicator_checked.select("source_code", "indicator_code", "response_id", "run_id",
-                                    "requested_at", "usable")
+    meta = indicator_responses.select("source_code", "indicator_code", "response_id", "run_id", "requested_at")
     latest = latest_per_key(meta, ["source_code", "indicator_code"], RESPONSE_ORDER)
     pairs = entity_indicator_pairs(countries, indicator_specs)
     return pairs.join(latest, ["source_code", "indicator_code"])
 
 
+def chosen(responses: DataFrame, latest: DataFrame) -> DataFrame:
+    """The landed rows of the chosen responses."""
+    return responses.join(latest.select("response_id").distinct(), "response_id", "left_semi")
+
+
 def latest_responses(countries: DataFrame, indicator_specs: DataFrame,
                      rate_responses: DataFrame, indicator_responses: DataFrame) -> DataFrame:
+    """The response a load uses per entity and measure, with its usability;
+    only the chosen bodies are parsed."""
     cols = ["country_code", "measure", "response_id", "run_id", "requested_at", "usable"]
-    rates = latest_rate_responses(countries, with_rate_checks(distinct_responses(rate_responses)))
-    inds = latest_indicator_responses(countries, indicator_specs,
-                                      with_indicator_checks(distinct_responses(indicator_responses)))
-    return rates.select(*cols).unionByName(inds.select(*cols))
+    rr, ir = distinct_responses(rate_responses), distinct_responses(indicator_responses)
+    rates = latest_rate_responses(countries, rr)
+    rate_ok = with_rate_checks(chosen(rr, rates)).select("response_id", "usable")
+    inds = latest_indicator_responses(countries, indicator_specs, ir)
+    ind_ok = with_indicator_checks(chosen(ir, inds)).select("response_id", "usable")
+    return (rates.join(rate_ok, "response_id").select(*cols)
+            .unionByName(inds.join(ind_ok, "response_id").select(*cols)))
 
 
 def quarantine(rate_checked: DataFrame, indicator_checked: DataFrame,
