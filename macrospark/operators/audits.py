@@ -1,7 +1,7 @@
 """Audits of the landed responses and the stored warehouse.
 
 All of them are aggregations or anti/outer joins keyed by run, entity or
-surrogate key; none collects rows to the driver.
+surrogate key; none collects rows to the Spark driver.
 """
 
 from __future__ import annotations
