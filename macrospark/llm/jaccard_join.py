@@ -173,13 +173,12 @@ def _link_group(percent: int):
 
 # --------------------------------------------------------------------- whole tables
 
-def _suspects(classes: DataFrame) -> DataFrame:
-    """Classes whose sketch has enough in common with those of others."""
-    grams = classes.select("doc_id", F.explode("sketch").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    # A partner shares at least this much of the sketch: see the sizes that 85 % or more leave.
-    return (grams.join(common, "gram").groupBy("doc_id").agg(F.count("*").alias("shared"))
-            .join(classes.select("doc_id", "doc_hash", "n_shingles"), "doc_id"))
+def _shared(sets: DataFrame) -> DataFrame:
+    """``(doc_id, shared)``: n-grams of each sketch that the sketches of other sets hold too."""
+    grams = sets.select("doc_id", F.explode("sketch").alias("gram"))
+    common = (sets.select("low", F.explode("sketch").alias("gram")).groupBy("gram")
+              .agg(F.min("low").alias("a"), F.max("low").alias("b")).where("a <> b").select("gram"))
+    return grams.join(common, "gram").groupBy("doc_id").agg(F.count("*").alias("shared"))
 
 
 def least_shared(percent: int) -> float:
@@ -199,17 +198,16 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     at least ``percent`` percent (60 or more); words are split at ASCII white space
     and compared without regard to the case of A-Z. ``component_id`` is the smallest
     doc_id that links lead to, the row's own included. Null and empty texts have no
-    n-grams and link with nothing. Rows that repeat a doc_id are judged each on its
-    own text; a row without doc_id gets no component.
+    n-grams and link with nothing. Where different texts share a doc_id, one of
+    them is compared; a row without doc_id gets no component.
     """
     sets = staged(ngram_sets(docs, n, percent), "ngram-sets")
     classes = staged(sets.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "low", "high")
                      .agg(F.min("doc_id").alias("doc_id")), "ngram-classes")
-    alone = (sets.join(classes, ["doc_id", "n_shingles", "low", "high"], "leftsemi")
-             .dropDuplicates(["doc_id", "low", "high"]))
-    least = least_shared(percent)
-    suspects = staged(_suspects(alone).where(F.col("shared") >= F.greatest(F.lit(1), F.floor(least * F.col("n_shingles"))))
-                      .select("doc_id", "doc_hash").distinct(), "ngram-suspects")
+    least = F.greatest(F.lit(1), F.floor(least_shared(percent) * F.col("n_shingles")))
+    hashes = sets.select("doc_id", "doc_hash").distinct()
+    suspects = staged(classes.join(_shared(sets), "doc_id").where(F.col("shared") >= least)
+                      .select("doc_id").distinct().join(hashes, "doc_id"), "ngram-suspects")
     links = _links(docs, suspects, classes, n, percent)
     labels = connected_components(links)
     component = (classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -237,14 +235,15 @@ def _links(docs: DataFrame, suspects: DataFrame, classes: DataFrame, n: int, per
     found = docs.select("doc_id", "text").mapInArrow(full_sets, "doc_id long, n_shingles long, low long, grams array<long>")
     found = staged(found.join(suspects.select("doc_id"), "doc_id", "leftsemi")
                    .join(classes.select("doc_id", "n_shingles", "low"), ["doc_id", "n_shingles", "low"], "leftsemi")
-                   .dropDuplicates(["doc_id", "low"]), "suspect-sets")
+                   .dropDuplicates(["doc_id"]), "suspect-sets")
 
     # Ordered by how many texts hold them, the first few n-grams of partners have one in common.
-    grams = found.select("doc_id", "low", "n_shingles", F.explode("grams").alias("gram"))
+    grams = found.select("doc_id", F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    keys = (grams.join(counts, "gram").groupBy("doc_id", "low", "n_shingles")
+    keys = (grams.join(counts, "gram").groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams"))
+            .join(found.select("doc_id", "n_shingles"), "doc_id")
             .withColumn("first", prefix - (F.col("n_shingles") - F.size("grams"))).where("first > 0")
             .select("doc_id", F.explode(F.slice("grams", 1, F.col("first").cast("int"))).alias("g"))
             .select("doc_id", "g.gram"))
