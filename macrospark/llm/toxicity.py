@@ -16,12 +16,12 @@ machine folds into one weight for each triple.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +29,14 @@ from macrospark.llm.common import text_slices
 
 #: Texts of either label that training reads at most.
 TRAINING_TEXTS = 1_500
-LANDMARKS, ROUNDS = 512, 4
+LANDMARKS, ROUNDS = 320, 5
 #: Letters a triple may span, what each further letter leaves of its weight, and
 #: letters of a word that are looked at together; longer words go in overlapping parts.
 SPAN, DECAY, WORD = 5, 0.6, 16
 #: Words whose values a task remembers; it starts anew beyond that.
 REMEMBERED = 400_000
 
-_ALPHABET = 32
+_ALPHABET, _TOP = 40, 6
 _NOISE = re.compile(r"[^\w\s]|[\d_]")
 _SPACED = re.compile(r"(?<!\w)\w(?:\s\w){3,}(?!\w)")
 _STEPS = np.array([(i, j) for j in range(2, SPAN) for i in range(1, j)])
@@ -59,9 +59,9 @@ def triples(words: list[str]) -> Iterator[tuple[float, np.ndarray]]:
     width = max(map(len, words)) + 2
     letters = np.frombuffer("".join(f"`{w}`".ljust(width) for w in words).encode("utf-32-le"), "<u4")
     letters = letters.reshape(len(words), width).astype(np.int32)
-    # ` and a-z keep codes of their own; other letters share the same codes with them.
+    # ` and a-z have codes of their own; other letters share twelve.
     codes = np.zeros((len(words), width + SPAN), np.int32)
-    codes[:, :width] = np.where(letters == 32, 0, np.where(letters < 128, letters - 95, letters * 7 % 31 + 1) % _ALPHABET)
+    codes[:, :width] = np.where(letters == 32, 0, np.where(letters < 128, letters - 95, 28 + letters % 12))
     a = codes[:, :width]
     for i, j in _STEPS:
         b, c = codes[:, i:i + width], codes[:, j:j + width]
@@ -96,15 +96,15 @@ class Machine:
 
 
 def text_features(values: np.ndarray) -> np.ndarray:
-    """Of a text's word values: a constant, the three highest, and the number of words."""
-    top = np.full(3, -1.5)
-    top[:min(3, len(values))] = np.sort(np.partition(values, -3)[-3:] if len(values) > 3 else values)[::-1]
+    """Of a text's word values: a constant, the highest ones, and the number of words."""
+    top = np.full(_TOP, -1.5)
+    top[:min(_TOP, len(values))] = np.sort(np.partition(values, -_TOP)[-_TOP:] if len(values) > _TOP else values)[::-1]
     return np.array([1.0, *np.clip(top, -1.5, 1.5), np.log1p(len(values)) / 5])
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: float = 20.0) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps; both classes weigh the same."""
-    share = np.where(y > 0, 1 / max(1, (y > 0).sum()), 1 / max(1, (y < 0).sum())) * len(y) / 2
+    """Linear machine with squared hinge loss, by Newton steps; the rarer class weighs more."""
+    share = np.sqrt(len(y) / 2 / np.maximum(1, np.where(y > 0, (y > 0).sum(), (y < 0).sum())))
     w = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1])
     for _ in range(15):
@@ -122,47 +122,46 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(texts: list[set[str]], toxic: np.ndarray) -> Machine:
-    """Trains on the words of labelled texts. Without texts of both labels, every
-    text gets the same low score."""
+def fit(vocabulary: list[str], texts: list[np.ndarray], toxic: np.ndarray) -> Machine:
+    """Trains on labelled texts, each given by the places of its distinct words in the
+    vocabulary. Without texts of both labels, every text gets the same low score."""
     if not len(toxic) or toxic.all() or not toxic.any():
-        return Machine(np.zeros(_ALPHABET ** 3, np.float32), 0.0, np.array([-4.0, 0, 0, 0, 0]))
-    bad, good = Counter(), Counter()
-    for words, label in zip(texts, toxic, strict=True):
-        (bad if label else good).update(words)
-    n_bad, n_good = toxic.sum(), (~toxic).sum()
-    tie = {w: np.log((n + 0.2) / (n_bad + 1)) - np.log((good[w] + 0.2) / (n_good + 1)) for w, n in bad.items()}
-    tied = lambda w: tie.get(w, -1.0) * min(1.0, bad[w] / 4)
-    ranked = sorted(tie, key=lambda w: (-tied(w), w))
-    common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))[:10 * LANDMARKS:10]]
-    landmarks = list(dict.fromkeys([*ranked[:LANDMARKS // 2], *common]))[:LANDMARKS]
+        return Machine(np.zeros(_ALPHABET ** 3, np.float32), 0.0, np.array([-4.0, *[0] * (_TOP + 1)]))
+    count = lambda label: np.bincount(np.concatenate([t for t, x in zip(texts, toxic, strict=True) if x == label]),
+                                      minlength=len(vocabulary))
+    bad, good = count(True), count(False)
+    tie = np.log((bad + 0.2) / (toxic.sum() + 1)) - np.log((good + 0.2) / ((~toxic).sum() + 1))
+    value = np.where(bad > 0, tie, -1) * np.minimum(1, bad / 4)
+    words_at = lambda places: [vocabulary[i] for i in places]
+    tied = np.argsort(-value, kind="stable")[:LANDMARKS // 2]
+    common = np.argsort(-good, kind="stable")[:10 * LANDMARKS:10]
+    landmarks = words_at(dict.fromkeys([*tied.tolist(), *common.tolist()]))[:LANDMARKS]
 
     phi = np.zeros((_ALPHABET ** 3, len(landmarks)), np.float32)
     for weight, code in triples(landmarks):
         np.add.at(phi, (code, np.arange(len(landmarks))[:, None]), weight)
     phi[0] = 0
     phi /= np.maximum(np.linalg.norm(phi, axis=0), 1e-9)
-    value, vector = np.linalg.eigh((phi.T @ phi).astype(float))
-    white = vector[:, value > 1e-3] / np.sqrt(value[value > 1e-3])
+    size, vector = np.linalg.eigh((phi.T @ phi).astype(float))
+    white = vector[:, size > 1e-3] / np.sqrt(size[size > 1e-3])
     projected = (phi @ white).astype(np.float32)
     features = lambda words: np.column_stack([inner_products(words, projected), np.ones(len(words))]).astype(float)
 
-    vocabulary = sorted(set().union(*texts))
-    place = {w: i for i, w in enumerate(vocabulary)}
-    own = [np.fromiter((place[w] for w in words), np.int64, len(words)) for words in texts]
-    value = np.array([tied(w) for w in vocabulary])
-    insults = {w for w in ranked[:LANDMARKS // 2] if tied(w) > 2}
-    mild = set(common)
+    del phi
+    insults, mild = set(tied[value[tied] > 2].tolist()), set(common.tolist())
     for _ in range(ROUNDS):
-        worst = [vocabulary[i[value[i].argmax()]] if len(i) else "" for i in own]
-        mild |= {w for w, label in zip(worst, toxic, strict=True) if not label}
-        insults |= {w for w, label in zip(worst, toxic, strict=True) if label and tie.get(w, 0) > 1}
-        words = [*sorted(insults - {""}), *sorted(mild - insults - {""})]
-        w = _svm(features(words), np.where(np.arange(len(words)) < len(insults - {""}), 1.0, -1.0))
-        machine = Machine((projected @ w[:-1]).astype(np.float32), float(w[-1]), np.zeros(5))
+        for text, label in zip(texts, toxic, strict=True):
+            if len(text):
+                worst = text[np.argsort(-value[text])[:3]].tolist()
+                if label:
+                    insults.update(i for i in worst[:1] if tie[i] > 2)
+                else:
+                    mild.update(worst)
+        places = [*sorted(insults), *sorted(mild - insults)]
+        w = _svm(features(words_at(places)), np.where(np.arange(len(places)) < len(insults), 1.0, -1.0))
+        machine = Machine((projected @ w[:-1]).astype(np.float32), float(w[-1]), np.zeros(_TOP + 2))
         value = machine.values(vocabulary)
-    x = np.stack([text_features(value[i]) for i in own])
-    machine.scale = _logistic(x, toxic.astype(float))
+    machine.scale = _logistic(np.stack([text_features(value[t]) for t in texts]), toxic.astype(float))
     return machine
 
 
@@ -181,9 +180,20 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
                                                 pa.list_(pa.string()))], ["toxic", "words"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a bounded number of rows
-            .mapInArrow(words, "toxic int, words array<string>").toArrow().sort_by("toxic").to_pylist())
-    rows.sort(key=lambda r: (r["toxic"], r["words"]))
-    return fit([set(r["words"]) for r in rows], np.array([r["toxic"] == 1 for r in rows], bool))
+            .mapInArrow(words, "toxic int, words array<string>").toArrow().combine_chunks())
+    if not len(rows):
+        return fit([], [], np.zeros(0, bool))
+    column = rows["words"].combine_chunks()
+    coded = column.flatten().dictionary_encode()
+    order = np.argsort(coded.dictionary.to_numpy(zero_copy_only=False))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    ends = np.cumsum(pc.list_value_length(column).to_numpy())
+    texts = np.split(place[coded.indices.to_numpy()], ends[:-1])
+    # The order of rows depends on tasks; training must not.
+    toxic = rows["toxic"].to_numpy() == 1
+    by = sorted(range(len(texts)), key=lambda i: (toxic[i], texts[i].tobytes()))
+    return fit(coded.dictionary.take(pa.array(order)).to_pylist(), [texts[i] for i in by], toxic[by])
 
 
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
