@@ -68,16 +68,17 @@ def triples(words: list[str]) -> Iterator[tuple[float, np.ndarray]]:
         yield DECAY ** (j - 2), ((a * _ALPHABET + b) * _ALPHABET + c) * ((a > 0) & (b > 0) & (c > 0))
 
 
-def inner_products(words: list[str], table: np.ndarray) -> np.ndarray:
+def inner_products(words: list[str], table: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
     """Of each word's weighted triples, scaled to length one, with the columns of
-    ``table``, which has a row for each triple and zeros in the first."""
+    ``table``. It has a row for each triple, or those that ``row`` names for them; the
+    first is zero."""
     out = np.zeros((len(words), *table.shape[1:]), np.float32)
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     for at in range(0, len(order), 2000 if table.ndim == 1 else 200):
         part = order[at:at + (2000 if table.ndim == 1 else 200)]
         total, norm = 0, 0
         for weight, code in triples([words[i] for i in part]):
-            total = total + weight * table[code].sum(1)
+            total = total + weight * table[code if row is None else row[code]].sum(1)
             norm = norm + weight ** 2 * (code > 0).sum(1)
         out[part] = total / np.sqrt(np.maximum(norm, 1e-9)).reshape(-1, *[1] * (table.ndim - 1))
     return out
@@ -137,17 +138,19 @@ def fit(vocabulary: list[str], texts: list[np.ndarray], toxic: np.ndarray) -> Ma
     common = np.argsort(-good, kind="stable")[:10 * LANDMARKS:10]
     landmarks = words_at(dict.fromkeys([*tied.tolist(), *common.tolist()]))[:LANDMARKS]
 
-    phi = np.zeros((_ALPHABET ** 3, len(landmarks)), np.float32)
+    # Only triples that landmarks have need a row.
+    held = np.unique(np.append(0, [c for _, code in triples(landmarks) for c in code.ravel()]))
+    row = np.zeros(_ALPHABET ** 3, np.int32)
+    row[held] = np.arange(len(held))
+    phi = np.zeros((len(held), len(landmarks)), np.float32)
     for weight, code in triples(landmarks):
-        np.add.at(phi, (code, np.arange(len(landmarks))[:, None]), weight)
+        np.add.at(phi, (row[code], np.arange(len(landmarks))[:, None]), weight)
     phi[0] = 0
     phi /= np.maximum(np.linalg.norm(phi, axis=0), 1e-9)
     size, vector = np.linalg.eigh((phi.T @ phi).astype(float))
-    white = vector[:, size > 1e-3] / np.sqrt(size[size > 1e-3])
-    projected = (phi @ white).astype(np.float32)
-    features = lambda words: np.column_stack([inner_products(words, projected), np.ones(len(words))]).astype(float)
+    projected = (phi @ (vector[:, size > 1e-3] / np.sqrt(size[size > 1e-3]))).astype(np.float32)
+    features = lambda words: np.column_stack([inner_products(words, projected, row), np.ones(len(words))])
 
-    del phi
     insults, mild = set(tied[value[tied] > 2].tolist()), set(common.tolist())
     for _ in range(ROUNDS):
         for text, label in zip(texts, toxic, strict=True):
@@ -159,7 +162,9 @@ def fit(vocabulary: list[str], texts: list[np.ndarray], toxic: np.ndarray) -> Ma
                     mild.update(worst)
         places = [*sorted(insults), *sorted(mild - insults)]
         w = _svm(features(words_at(places)), np.where(np.arange(len(places)) < len(insults), 1.0, -1.0))
-        machine = Machine((projected @ w[:-1]).astype(np.float32), float(w[-1]), np.zeros(_TOP + 2))
+        weights = np.zeros(_ALPHABET ** 3, np.float32)
+        weights[held] = projected @ w[:-1]
+        machine = Machine(weights, float(w[-1]), np.zeros(_TOP + 2))
         value = machine.values(vocabulary)
     machine.scale = _logistic(np.stack([text_features(value[t]) for t in texts]), toxic.astype(float))
     return machine
