@@ -103,9 +103,13 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     each = beside.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     varied = (each.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
               .where(F.exp(F.log("n") - F.col("nlogn") / F.col("n")) >= CONTEXTS - 1e-9))
+    # Words that are beside many entities can't disclose one, however often they occur elsewhere.
+    anywhere = beside.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("texts"))
     terms = staged(varied.join(beside.select("entity", "term", "text_hash").distinct(), ["entity", "term"])
                    .groupBy("entity", "term").agg(F.count("*").alias("texts_beside"))
-                   .groupBy("term").agg(F.max("texts_beside").alias("texts_beside")), "terms")
+                   .groupBy("term").agg(F.max("texts_beside").alias("texts_beside"))
+                   .join(anywhere, "term").where(F.col("texts_beside") >= DISCLOSURE * F.col("texts"))
+                   .select("term", "texts_beside"), "terms")
     empty = "text_hash long, terms array<struct<start:int,end:int>>"
     if terms.isEmpty():
         return docs.sparkSession.createDataFrame([], empty)
