@@ -131,7 +131,9 @@ def train(docs: DataFrame, trusted: DataFrame) -> Classifier:
                            .limit(TRAINING_TEXTS).withColumn("good", F.lit(0))))
     rows = _feature_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "good").toArrow()
     x = np.array(rows["x"].to_pylist()).reshape(len(rows), -1)
-    x, good = x[np.lexsort(x.T)], rows["good"].to_numpy()[np.lexsort(x.T)]
+    # The order of rows depends on tasks; training must not. Mixed, both halves are alike.
+    order = np.lexsort(x.T)[np.random.default_rng(3).permutation(len(x))]
+    x, good = x[order], rows["good"].to_numpy()[order]
     return fit(x[good == 1], x[good == 0])
 
 
