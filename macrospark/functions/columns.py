@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,17 +39,17 @@ def nan_to_null(c) -> Column:
 
 
 def fixed_point(c, decimals: int, missing: str = "nan") -> Column:
-    """Fixed-point text with ``decimals`` places, no grouping and no exponent.
+    """Fixed-point text with ``decimals`` places, no grouping and no exponent,
+    rounded correctly from the exact binary value.
 
-    NULL and NaN give ``missing``; infinities print as ``inf``/``-inf``.
-    The pattern form of ``format_number`` rounds half-even without grouping.
+    NULL and NaN give ``missing``; infinities print as ``inf``/``-inf``. Spark's own
+    formats round the shortest decimal form of a double, which is wrong where that
+    lies just between two results, so this is an Arrow function.
     """
-    x = col_(c)
-    pattern = "0." + "0" * decimals if decimals > 0 else "0"
-    return (F.when(x.isNull() | F.isnan(x), F.lit(missing))
-            .when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .otherwise(F.call_function("format_number", x, F.lit(pattern))))
+    def label(values: pa.Array) -> pa.Array:
+        return pa.array([missing if v is None or v != v else f"{v:.{decimals}f}" for v in values.to_pylist()], pa.string())
+
+    return F.arrow_udf(label, "string")(col_(c).cast("double"))
 
 
 def utc_date(ts) -> Column:

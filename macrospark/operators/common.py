@@ -36,14 +36,6 @@ def unique_lookup(dim: DataFrame, key: str, value: str, what: str) -> DataFrame:
                     .otherwise(F.col("_v")).alias(value)))
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a configuration-sized frame, refusing one larger than ``limit``."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is expected to be a small list")
-    return rows
-
-
 def ensure_labels(df: DataFrame, label_col: str, count_col: str, labels: Sequence[str]) -> DataFrame:
     """Counts per label with every label in ``labels`` present (0 when absent).
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from macrospark import schemas
 from macrospark.functions.columns import fixed_point
 from macrospark.operators.changes import with_changes
-from macrospark.operators.reshape import drop_all_null, pivot_wide, unpivot_long, years_with_change
+from macrospark.operators.reshape import checked_cells, drop_all_null, pivot_wide, years_with_change
 from macrospark.plans.warehouse import star_join
 
 
@@ -105,8 +105,11 @@ def trend_matrix(report: DataFrame, countries: list | None = None) -> DataFrame:
 def trend_long(report: DataFrame) -> DataFrame:
     """The trend matrix in long form: for each kept year, every country of the
     report with its change or NULL."""
-    wide = trend_matrix(report)
-    return unpivot_long(wide, "year", "country", "fx_yoy_volatility_pct").orderBy("year", "country")
+    change = "fx_yoy_volatility_pct"
+    # Every kept year with every country is the result itself.
+    grid = years_with_change(report).crossJoin(report.where("country is not null").select("country").distinct())
+    cells = checked_cells(report, "year", "country", change)
+    return grid.join(cells, ["year", "country"], "left").select("year", "country", change).orderBy("year", "country")
 
 
 def drop_empty_periods(report: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Tables live as Parquet folders under one warehouse location:
 ``dim_countries``, ``dim_time`` and ``fact_macro_indicators`` (partitioned by
-``time_key`` so an upsert rewrites only the years its batch touches).
+``time_key``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,10 +123,9 @@ def star_join(fact: DataFrame, dim_countries: DataFrame, dim_time: DataFrame) ->
 class Warehouse:
     """The star tables under one location.
 
-    A load writes the fact table once: the touched ``time_key`` partitions are
-    computed from the current table and the batch, staged, then swapped in
-    with a dynamic partition overwrite. Because the upsert is idempotent, a
-    load stopped part-way and rerun gives the table an uninterrupted load gives.
+    The fact table is a folder of numbered versions, and the last one counts. A load
+    writes the next version beside it and then gives it its name in one step, so a
+    stopped load leaves the table as it was, and rerunning it completes it.
     """
 
     COUNTRIES, YEARS, FACTS, QUARANTINE = ("dim_countries", "dim_time", "fact_macro_indicators",
@@ -144,11 +144,16 @@ class Warehouse:
                 self.FACTS: schemas.WH_FACTS}[name]
 
     def exists(self, name: str) -> bool:
-        return storage.path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        """Whether the table has files. Success markers say nothing: Spark may be set
+        not to write them. A table without files is empty, and may be created again."""
+        return storage.has_data(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         schema = self._schema(name)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        path = self.path(name)
+        if name == self.FACTS:
+            path = f"{path}/v={self._version()}"
+        df = self.spark.read.schema(schema).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
     def countries(self) -> DataFrame:
@@ -160,18 +165,25 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.read(self.FACTS)
 
-    def _write(self, name: str, df: DataFrame) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
         schema = self._schema(name)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = out.write.mode("overwrite")
-        if name == self.FACTS:
-            writer = writer.partitionBy("time_key")
-        writer.parquet(self.path(name))
+        if name != self.FACTS:
+            out.write.mode(mode).parquet(self.path(name))
+            return
+        unfinished = f"{self.path(name)}/_writing-{uuid.uuid4().hex}"
+        out.repartition("time_key").write.partitionBy("time_key").parquet(unfinished)
+        storage.rename(self.spark, unfinished, f"{self.path(name)}/v={self._version() + 1}")
+
+    def _version(self) -> int:
+        """Number of the fact table's last version, 0 if there is none."""
+        names = storage.list_dirs(self.spark, self.path(self.FACTS))
+        return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=0)
 
     def create_if_absent(self) -> None:
         for name in (self.COUNTRIES, self.YEARS, self.FACTS):
             if not self.exists(name):
-                self._write(name, self.spark.createDataFrame([], self._schema(name)))
+                self._write(name, self.spark.createDataFrame([], self._schema(name)), mode="append")
 
     def restore(self, dim_countries: DataFrame, dim_time: DataFrame, facts: DataFrame) -> "Warehouse":
         """Write given stored tables (a previous load's state) into this location."""
@@ -187,8 +199,9 @@ class Warehouse:
         self.create_if_absent()
         if not is_empty(self.countries()):
             return False
-        self._write(self.COUNTRIES, entity_dimension(countries))
+        # Countries come last: as long as they are missing, a rerun seeds both again.
         self._write(self.YEARS, generated_years(self.spark, first, last))
+        self._write(self.COUNTRIES, entity_dimension(countries))
         self._changed()
         return True
 
@@ -202,14 +215,8 @@ class Warehouse:
         batch_path = storage.new_folder(self.spark, "fact-batch")
         batch.write.parquet(batch_path)
         batch = self.spark.read.schema(schemas.WH_FACTS).parquet(batch_path)
-        touched = batch.select("time_key").distinct()
-        merged = upsert(current.join(touched, "time_key", "left_semi"), batch, keys)
-        staging = storage.new_folder(self.spark, "fact-staging")
-        merged.write.parquet(staging)
-        staged = self.spark.read.schema(schemas.WH_FACTS).parquet(staging)
-        (staged.repartition("time_key").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("time_key")
-         .parquet(self.path(self.FACTS)))
+        self._write(self.FACTS, upsert(current, batch, keys))
+        storage.remove(self.spark, batch_path)
         self._changed()
         return self.facts()
 

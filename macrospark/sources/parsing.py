@@ -31,8 +31,9 @@ def rate_quotes(rate_checked: DataFrame) -> DataFrame:
     exploded = rate_checked.select(
         "response_id", "currency_code",
         F.explode(F.when(F.col("usable"), F.col("rates"))).alias("quote_date", "_member"))
-    quote = F.try_element_at(F.from_json("_member", "map<string, double>", JSON_OPTIONS),
-                             F.col("currency_code"))
+    # As text, so that another currency's bad value does not blank the requested one.
+    quote = F.try_element_at(F.from_json("_member", "map<string, string>", JSON_OPTIONS),
+                             F.col("currency_code")).try_cast("double")
     return exploded.select("response_id", "currency_code", "quote_date",
                            year_of_key("quote_date").alias("year"),
                            quote.alias("fx_rate"))
@@ -51,7 +52,7 @@ def indicator_items(indicator_checked: DataFrame, indicator_specs: DataFrame) ->
             .select("response_id", "source_code", "measure", "pos",
                     F.col("_item.date").alias("date_text"),
                     integer_numeral(F.col("_item.date")).alias("year"),
-                    F.col("_item.value").alias("value")))
+                    F.col("_item.value").try_cast("double").alias("value")))
 
 
 def indicator_json_explode(indicator_responses: DataFrame, indicator_specs: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions.columns import integer_numeral, year_of_key
-from macrospark.operators.common import collect_bounded, latest_per_key, unique_lookup
+from macrospark.operators.common import latest_per_key, unique_lookup
 
 # Strict JSON as a standard parser reads it: double-quoted names and strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 RATE_DOC = "struct<rates: map<string, string>>"
-INDICATOR_ITEMS = "array<struct<date: string, value: double>>"
+INDICATOR_ITEMS = "array<struct<date: string, value: string>>"
 RESPONSE_ORDER = ["requested_at", "response_id"]
 
 
@@ -42,7 +42,7 @@ def with_rate_checks(responses: DataFrame) -> DataFrame:
                         F.from_json("body", RATE_DOC, JSON_OPTIONS)["rates"]))
     rates = F.col("rates")
     members_ok = (F.forall(F.map_keys(rates), lambda k: year_of_key(k).isNotNull())
-                  & F.forall(F.map_values(rates), lambda v: v.isNotNull() & v.startswith("{")))
+                  & F.forall(F.map_values(rates), lambda v: v.startswith("{") & F.json_object_keys(v).isNotNull()))
     reason = (F.when(F.col("status").isNull(), "transport")
               .when(F.col("status") != 200, "status")
               .when(F.col("body").isNull() | F.json_object_keys("body").isNull(), "not_json")
@@ -65,7 +65,8 @@ def with_indicator_checks(responses: DataFrame) -> DataFrame:
               .when(F.col("status") != 200, "status")
               .when(F.col("body").isNull()
                     | (elements.isNull() & F.get_json_object("body", "$").isNull()), "not_json")
-              .when(elements.isNull() | (F.size(elements) < 2) | items.isNull(), "no_items")
+              .when(elements.isNull() | (F.size(elements) < 2) | items.isNull()
+                    | ~F.try_element_at(elements, F.lit(2)).startswith("["), "no_items")
               .when(bad_date, "bad_date"))
     return (parsed.withColumn("reason", reason)
             .withColumn("usable", F.col("reason").isNull())
@@ -89,19 +90,10 @@ def indicator_measures(indicator_specs: DataFrame) -> DataFrame:
 
 def entity_indicator_pairs(countries: DataFrame, indicator_specs: DataFrame) -> DataFrame:
     """(country_code, source_code, indicator_code, measure) for every registry
-    entity with a source code and every configured indicator.
-
-    The indicator list is configuration (a handful of rows), so it is inlined
-    as a literal array and exploded per entity instead of joined.
-    """
-    specs = collect_bounded(indicator_specs.select("indicator_code", "measure"), 10_000, "indicator_specs")
-    literal = F.array(*[F.struct(F.lit(r["indicator_code"]).alias("indicator_code"),
-                                 F.lit(r["measure"]).alias("measure")) for r in specs])
-    if not specs:
-        literal = F.array().cast("array<struct<indicator_code: string, measure: string>>")
-    return (countries.where(F.col("source_code").isNotNull())
-            .select("country_code", "source_code", F.explode(literal).alias("_spec"))
-            .select("country_code", "source_code", "_spec.indicator_code", "_spec.measure"))
+    entity with a source code and every configured indicator: all of these
+    pairs are requests to make, so they are the result and not a step to it."""
+    return (countries.where(F.col("source_code").isNotNull()).select("country_code", "source_code")
+            .crossJoin(indicator_specs.select("indicator_code", "measure")))
 
 
 def latest_rate_responses(countries: DataFrame, rate_responses: DataFrame) -> DataFrame:
@@ -119,8 +111,9 @@ def latest_indicator_responses(countries: DataFrame, indicator_specs: DataFrame,
     """Per registry entity and indicator, the latest indicator response."""
     meta = indicator_responses.select("source_code", "indicator_code", "response_id", "run_id", "requested_at")
     latest = latest_per_key(meta, ["source_code", "indicator_code"], RESPONSE_ORDER)
-    pairs = entity_indicator_pairs(countries, indicator_specs)
-    return pairs.join(latest, ["source_code", "indicator_code"])
+    return (latest.join(indicator_specs.select("indicator_code", "measure"), "indicator_code")
+            .join(countries.select("country_code", "source_code"), "source_code")
+            .select("source_code", "indicator_code", "country_code", "measure", "response_id", "run_id", "requested_at"))
 
 
 def chosen(responses: DataFrame, latest: DataFrame) -> DataFrame:

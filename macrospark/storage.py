@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a fresh local one only if unset."""
+    """The session's checkpoint folder. A local session without one gets a fresh
+    temporary folder; on a cluster that would lie on another disk for each
+    executor, so there a missing setting is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="macrospark-")
         spark.sparkContext.setCheckpointDir(root)
@@ -38,6 +42,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds anything besides markers and unfinished writes."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(hpath))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a folder its final name in one step; an existing target is an error."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``new_folder`` named in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
