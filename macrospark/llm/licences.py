@@ -150,9 +150,10 @@ def scan(docs: DataFrame) -> DataFrame:
     ``family`` is "unknown" where the notice is of no known family, or not surely of one.
     Null and empty texts have none. Rows that repeat a doc_id are each reported.
     """
-    sample = (docs.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"))
-              .limit(ORDINARY_TEXTS).select(F.substring("text", 1, 20_000).alias("text")))  # for training only
-    scanner = train([row.text.encode() for row in sample.collect()])
+    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ORDINARY_TEXTS)
+    sample = (docs.join(F.broadcast(chosen), "doc_id", "leftsemi").select(F.substring("text", 1, 20_000).alias("text"))
+              .limit(ORDINARY_TEXTS))  # for training only
+    scanner = train(sorted(row.text.encode() for row in sample.collect()))
     none = len(scanner.families)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
