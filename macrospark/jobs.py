@@ -239,14 +239,13 @@ def empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def rate_annual_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's annual rate series with its origin."""
     t = Tables(spark, folder)
-    return series.rate_annual_series(t.countries, t.rate_overrides, responses.distinct_responses(t.rate_responses))
+    return series.rate_annual_series(t.countries, t.rate_overrides, t.rate_responses)
 
 
 def indicator_annual_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's annual growth and inflation series."""
     t = Tables(spark, folder)
-    return series.indicator_annual_series(t.countries, t.indicator_specs,
-                                          responses.distinct_responses(t.indicator_responses))
+    return series.indicator_annual_series(t.countries, t.indicator_specs, t.indicator_responses)
 
 
 def align_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +280,16 @@ def approx_quote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return history.approx_quote_quantiles(quote_history_merge(spark, folder))
 
 
+def currency_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Business days missing inside each currency's merged quote history."""
+    return history.currency_history_gaps(quote_history_merge(spark, folder))
+
+
+def currency_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each currency's daily changes within each year."""
+    return history.currency_volatility(quote_history_merge(spark, folder))
+
+
 def indicator_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One current indicator value per source, measure and year."""
     return history.indicator_history_merge(_indicators_checked(spark, folder),
@@ -363,7 +372,7 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Years covered by the latest indicator data per entity and measure."""
     t = Tables(spark, folder)
-    inds = responses.distinct_responses(t.indicator_responses)
+    inds = t.indicator_responses
     latest = responses.latest_indicator_responses(t.countries, t.indicator_specs, inds)
     usable = responses.with_indicator_checks(responses.chosen(inds, latest)).select("response_id", "usable")
     return audits.indicator_coverage(

@@ -30,12 +30,10 @@ def iso_date(text) -> F.Column:
 def quote_history_merge(rate_checked: DataFrame) -> DataFrame:
     """One quote per (currency_code, quote_date) from the latest usable
     response quoting it; NULL quotes and missing dates never erase one."""
-    meta = rate_checked.select("response_id", "requested_at")
-    quotes = (rate_quotes(rate_checked)
+    quotes = (rate_quotes(rate_checked, "requested_at")
               .where(F.col("fx_rate").isNotNull())
-              .select("response_id", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate")
-              .where(F.col("quote_date").isNotNull())
-              .join(meta, "response_id"))
+              .select("response_id", "requested_at", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate")
+              .where(F.col("quote_date").isNotNull()))
     latest = latest_per_key(quotes, ["currency_code", "quote_date"], ORDER)
     return latest.select("currency_code", "quote_date", "fx_rate", "response_id")
 
@@ -53,6 +51,40 @@ def quote_coverage(history: DataFrame) -> DataFrame:
                  F.max("quote_date").alias("last_date")))
 
 
+def _with_previous_quote(history: DataFrame) -> DataFrame:
+    """The merged history with each currency's nearest earlier quote. A currency has
+    one row a day at most, however many responses landed."""
+    w = Window.partitionBy("currency_code").orderBy("quote_date")
+    return history.select("currency_code", "quote_date", "fx_rate", F.lag("quote_date").over(w).alias("prev_date"),
+                          F.lag("fx_rate").over(w).alias("prev_rate"))
+
+
+def currency_history_gaps(history: DataFrame) -> DataFrame:
+    """Neighbouring quote dates of a currency with business days between them: Monday
+    to Friday, but for 1 January and 25 December. Such days were lost, while a year
+    that merely starts late or ends early shows no gap."""
+    between = F.sequence(F.date_add("prev_date", 1), F.date_sub("quote_date", 1))
+    business = F.filter(between, lambda d: (F.weekday(d) < 5) & ~F.date_format(d, "MM-dd").isin("01-01", "12-25"))
+    return (_with_previous_quote(history)
+            .where(F.datediff("quote_date", "prev_date") > 1)
+            .select("currency_code", "prev_date", F.col("quote_date").alias("next_date"),
+                    F.size(business).cast("long").alias("missing_days"))
+            .where("missing_days > 0"))
+
+
+def currency_volatility(history: DataFrame) -> DataFrame:
+    """Sample standard deviation and extremes of each currency's daily percentage
+    changes by year. A change is measured from the nearest earlier quote, in the year
+    before if need be; there is none from a quote of zero."""
+    change = F.try_divide(F.col("fx_rate") - F.col("prev_rate"), F.col("prev_rate")) * 100
+    return (_with_previous_quote(history)
+            .select("currency_code", F.year("quote_date").alias("year"), change.alias("change"))
+            .where("change is not null")
+            .groupBy("currency_code", "year")
+            .agg(F.count(F.lit(1)).alias("changes"), F.stddev_samp("change").alias("volatility_pct"),
+                 F.min("change").alias("min_change_pct"), F.max("change").alias("max_change_pct")))
+
+
 def approx_quote_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """10th, 50th and 90th percentile of daily quotes per currency and year.
 
@@ -85,9 +117,18 @@ def indicator_history_merge(indicator_checked: DataFrame, indicator_specs: DataF
 
 def previous_response(responses: DataFrame, partition: list[str]) -> DataFrame:
     """Each response with the id of the one before it in the same partition
-    by (requested_at, response_id); response metadata only, one row each."""
-    w = Window.partitionBy(*partition).orderBy(*ORDER)
-    return responses.withColumn("previous_response_id", F.lag("response_id").over(w))
+    by (requested_at, response_id); response metadata only, one row each.
+
+    Each day is ordered by itself, so that no task holds all responses of a busy
+    partition; the first of a day follows the last of the day before it that has any.
+    """
+    daily = responses.withColumn("_day", F.to_date("requested_at"))
+    last = daily.groupBy(*partition, "_day").agg(F.max_by("response_id", F.struct(*ORDER)).alias("_last"))
+    days = Window.partitionBy(*partition).orderBy("_day")
+    before = last.select(*partition, "_day", F.lag("_last").over(days).alias("_before"))
+    within = F.lag("response_id").over(Window.partitionBy(*partition, "_day").orderBy(*ORDER))
+    return (daily.withColumn("_within", within).join(before, [*partition, "_day"])
+            .select(*responses.columns, F.coalesce("_within", "_before").alias("previous_response_id")))
 
 
 def rate_revisions(rate_checked: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrospark import schemas
-from macrospark.functions.columns import nan_to_null, url_start_year
-from macrospark.sources.parsing import drop_missing, indicator_items, rate_quotes
+from macrospark.functions.columns import nan_to_null, url_start_year, year_of_key
+from macrospark.sources.parsing import drop_missing, indicator_items, member_quote
 from macrospark.sources.responses import (
-    latest_indicator_responses, latest_rate_responses, with_indicator_checks, with_rate_checks)
+    chosen, latest_indicator_responses, latest_rate_responses, with_indicator_checks, with_rate_checks)
 
 
 def clean_currency(c) -> F.Column:
@@ -43,14 +43,18 @@ def annual_mean(quotes: DataFrame) -> DataFrame:
             .agg(F.avg("fx_rate").alias("fx_rate"), F.count("fx_rate").alias("n_quotes")))
 
 
+def requested_years(url, last_year: int = schemas.LAST_YEAR) -> Column:
+    """The years a rate request asks for, NULL if there are none."""
+    start = url_start_year(url)
+    return F.when(start <= last_year, F.sequence(start, F.lit(last_year)))
+
+
 def constant_fallback(rate_checked: DataFrame, value: float = schemas.FALLBACK_RATE,
                       last_year: int = schemas.LAST_YEAR) -> DataFrame:
     """Every unusable rate response gives ``value`` for each year of its
     requested range (start year in the URL to ``last_year``)."""
-    start = url_start_year(F.col("url"))
-    years = F.when(start <= last_year, F.sequence(start, F.lit(last_year)))
     return (rate_checked.where(~F.col("usable"))
-            .select("response_id", "country_code", F.explode(years).alias("year"))
+            .select("response_id", "country_code", F.explode(requested_years("url", last_year)).alias("year"))
             .withColumn("fx_rate", F.lit(float(value))))
 
 
@@ -60,13 +64,14 @@ def empty_fallback(indicator_checked: DataFrame) -> DataFrame:
 
 
 def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_responses: DataFrame) -> DataFrame:
-    """(country_code, year, fx_rate, origin) per entity from distinct landed
-    rate responses.
+    """(country_code, year, fx_rate, origin) per entity from landed rate responses,
+    redeliveries included.
 
     Entities with overridden currencies take the override series ('override').
     Others take their latest rate response only: its annual means when usable
     ('source'), else the constant fallback over its range ('fallback'). The
-    latest response is chosen from metadata, so only chosen bodies are parsed.
+    latest response is chosen from metadata, so only chosen bodies are shuffled
+    and parsed, once for both outcomes.
     """
     cleaned = override_cleanup(rate_overrides)
     overridden = series_override(countries, cleaned).withColumn("origin", F.lit("override"))
@@ -74,25 +79,30 @@ def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_res
     latest = (latest_rate_responses(countries, rate_responses)
               .join(fetched_entities.select("country_code"), "country_code", "left_semi")
               .select("country_code", "response_id"))
-    chosen = with_rate_checks(rate_responses.join(latest, ["country_code", "response_id"], "left_semi"))
-    source = (annual_mean(rate_quotes(chosen))
-              .join(latest, "response_id")
-              .select("country_code", "year", "fx_rate", F.lit("source").alias("origin")))
-    fallback = (constant_fallback(chosen)
-                .select("country_code", "year", "fx_rate", F.lit("fallback").alias("origin")))
-    return overridden.unionByName(source).unionByName(fallback)
+    checked = with_rate_checks(chosen(rate_responses, latest))
+    # A failed response has its requested years in place of dates.
+    requested = F.transform(requested_years("url"), lambda y: F.struct(
+        y.cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    observed = checked.select("country_code", "currency_code", "usable", F.explode(
+        F.when(F.col("usable"), F.map_entries("rates")).otherwise(requested)).alias("_entry"))
+    fetched = (observed.select(
+        "country_code", F.when(F.col("usable"), "source").otherwise("fallback").alias("origin"),
+        year_of_key("_entry.key").alias("year"),
+        F.when(F.col("usable"), member_quote("_entry.value", "currency_code"))
+        .otherwise(schemas.FALLBACK_RATE).alias("fx_rate"))
+        .groupBy("country_code", "year", "origin").agg(F.avg("fx_rate").alias("fx_rate")))
+    return overridden.unionByName(fetched)
 
 
 def indicator_annual_series(countries: DataFrame, indicator_specs: DataFrame,
                             indicator_responses: DataFrame) -> DataFrame:
     """(country_code, measure, year, value) from each entity's latest indicator
     response per indicator when it is usable; a year listed twice takes the
-    later item. Only the chosen bodies are parsed."""
+    later item. Only the chosen bodies are shuffled and parsed."""
     latest = (latest_indicator_responses(countries, indicator_specs, indicator_responses)
               .select("country_code", "response_id"))
-    chosen = with_indicator_checks(
-        indicator_responses.join(latest.select("response_id").distinct(), "response_id", "left_semi"))
-    values = drop_missing(indicator_items(chosen, indicator_specs))
+    checked = with_indicator_checks(chosen(indicator_responses, latest))
+    values = drop_missing(indicator_items(checked, indicator_specs))
     return (values.join(latest, "response_id")
             .groupBy("country_code", "measure", "year")
             .agg(F.max_by("value", "pos").alias("value")))

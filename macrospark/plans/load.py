@@ -42,8 +42,8 @@ class LoadInputs:
 
 
 def aligned_series(inputs: LoadInputs) -> DataFrame:
-    rates = rate_annual_series(inputs.countries, inputs.rate_overrides, inputs.distinct_rates())
-    inds = indicator_annual_series(inputs.countries, inputs.indicator_specs, inputs.distinct_indicators())
+    rates = rate_annual_series(inputs.countries, inputs.rate_overrides, inputs.rate_responses)
+    inds = indicator_annual_series(inputs.countries, inputs.indicator_specs, inputs.indicator_responses)
     return align_series(inputs.countries, rates, inds)
 
 

@@ -7,7 +7,7 @@ twice resolves to the later item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions.columns import integer_numeral, year_of_key
@@ -25,18 +25,22 @@ def date_keys(rate_responses: DataFrame) -> DataFrame:
             .select("date_key", year_of_key("date_key").alias("year")))
 
 
-def rate_quotes(rate_checked: DataFrame) -> DataFrame:
+def member_quote(member, currency) -> Column:
+    """The quote of ``currency`` in the raw JSON of one date's member."""
+    # As text, so that another currency's bad value does not blank the requested one.
+    return F.try_element_at(F.from_json(member, "map<string, string>", JSON_OPTIONS), F.col(currency)).try_cast("double")
+
+
+def rate_quotes(rate_checked: DataFrame, *carried: str) -> DataFrame:
     """One row per usable response and date key with the requested currency's
-    quote (NULL when the date does not name it or names it with null)."""
+    quote (NULL when the date does not name it or names it with null), and the
+    ``carried`` columns of the response."""
     exploded = rate_checked.select(
-        "response_id", "currency_code",
+        "response_id", "currency_code", *carried,
         F.explode(F.when(F.col("usable"), F.col("rates"))).alias("quote_date", "_member"))
-    # As text, so that another currency's bad value does not blank the requested one.
-    quote = F.try_element_at(F.from_json("_member", "map<string, string>", JSON_OPTIONS),
-                             F.col("currency_code")).try_cast("double")
     return exploded.select("response_id", "currency_code", "quote_date",
                            year_of_key("quote_date").alias("year"),
-                           quote.alias("fx_rate"))
+                           member_quote("_member", "currency_code").alias("fx_rate"), *carried)
 
 
 def rate_json_explode(rate_responses: DataFrame) -> DataFrame:

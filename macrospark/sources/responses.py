@@ -117,8 +117,9 @@ def latest_indicator_responses(countries: DataFrame, indicator_specs: DataFrame,
 
 
 def chosen(responses: DataFrame, latest: DataFrame) -> DataFrame:
-    """The landed rows of the chosen responses."""
-    return responses.join(latest.select("response_id").distinct(), "response_id", "left_semi")
+    """The chosen responses, each once. Redeliveries are dropped after the choice,
+    so no other body is shuffled."""
+    return distinct_responses(responses.join(latest.select("response_id"), "response_id", "left_semi"))
 
 
 def latest_responses(countries: DataFrame, indicator_specs: DataFrame,
@@ -126,11 +127,10 @@ def latest_responses(countries: DataFrame, indicator_specs: DataFrame,
     """The response a load uses per entity and measure, with its usability;
     only the chosen bodies are parsed."""
     cols = ["country_code", "measure", "response_id", "run_id", "requested_at", "usable"]
-    rr, ir = distinct_responses(rate_responses), distinct_responses(indicator_responses)
-    rates = latest_rate_responses(countries, rr)
-    rate_ok = with_rate_checks(chosen(rr, rates)).select("response_id", "usable")
-    inds = latest_indicator_responses(countries, indicator_specs, ir)
-    ind_ok = with_indicator_checks(chosen(ir, inds)).select("response_id", "usable")
+    rates = latest_rate_responses(countries, rate_responses)
+    rate_ok = with_rate_checks(chosen(rate_responses, rates)).select("response_id", "usable")
+    inds = latest_indicator_responses(countries, indicator_specs, indicator_responses)
+    ind_ok = with_indicator_checks(chosen(indicator_responses, inds)).select("response_id", "usable")
     return (rates.join(rate_ok, "response_id").select(*cols)
             .unionByName(inds.join(ind_ok, "response_id").select(*cols)))
 

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import math
+import statistics
 from collections import defaultdict
 
 from macrospark import jobs
+from macrospark.operators.history import previous_response
 
 from . import brute_force
+from .compare import assert_same_rows
 
 
 def quote_history(folder):
@@ -67,3 +70,59 @@ def test_rate_json_explode_matches_plain_python(spark, sf001):
                 expected.add((int(row.response_id), k, None if q is None else float(q)))
     got = {(r["response_id"], r["quote_date"], r["fx_rate"]) for r in jobs.rate_json_explode(spark, sf001).collect()}
     assert got == expected
+
+
+def by_currency(folder):
+    days = defaultdict(list)
+    for (currency, day), (rate, _) in sorted(quote_history(folder).items()):
+        days[currency].append((day, rate))
+    return days
+
+
+def test_history_gaps_match_plain_python(spark, sf001):
+    expected = set()
+    for currency, quotes in by_currency(sf001).items():
+        for (a, _), (b, _) in zip(quotes, quotes[1:]):
+            between = [a + dt.timedelta(n) for n in range(1, (b - a).days)]
+            n = sum(d.weekday() < 5 and (d.month, d.day) not in ((1, 1), (12, 25)) for d in between)
+            if n:
+                expected.add((currency, a, b, n))
+    assert expected
+    assert {tuple(r) for r in jobs.currency_history_gaps(spark, sf001).collect()} == expected
+
+
+def test_volatility_matches_plain_python(spark, sf001):
+    changes = defaultdict(list)
+    for currency, quotes in by_currency(sf001).items():
+        for (_, a), (day, b) in zip(quotes, quotes[1:]):
+            if a:
+                changes[currency, day.year].append((b - a) / a * 100)
+    expected = [(*k, len(c), statistics.stdev(c) if len(c) > 1 else None, min(c), max(c)) for k, c in changes.items()]
+    assert_same_rows([tuple(r) for r in jobs.currency_volatility(spark, sf001).collect()], expected)
+
+
+def test_rate_revisions_match_plain_python(spark, sf001):
+    rr = brute_force.table(sf001, "rate_responses").drop_duplicates("response_id")
+    chains = defaultdict(list)
+    for row in rr.sort_values(["requested_at", "response_id"]).itertuples(index=False):
+        ok, _, rates = brute_force.rate_check(row)
+        if ok:
+            years = defaultdict(list)
+            for k, v in rates.items():
+                if v.get(row.currency_code) is not None:
+                    years[int(k.split("-")[0])].append(float(v[row.currency_code]))
+            chains[row.currency_code].append((int(row.response_id), {y: statistics.fmean(q) for y, q in years.items()}))
+    expected = [(b, a, currency, y, new[y], old[y], new[y] - old[y])
+                for currency, chain in chains.items() for (a, old), (b, new) in zip(chain, chain[1:])
+                for y in new.keys() & old.keys() if abs(new[y] - old[y]) > 1e-9 * abs(old[y])]
+    assert expected
+    # The change is a small difference of two means, so it is compared by them.
+    assert_same_rows([tuple(r)[:6] for r in jobs.rate_revisions(spark, sf001).collect()], [r[:6] for r in expected])
+
+
+def test_previous_response_across_and_within_days(spark):
+    at = [dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 5)]
+    rows = spark.createDataFrame([(i, "AAA", t) for i, t in enumerate(at)] + [(9, "BBB", at[0])],
+                                 "response_id long, currency_code string, requested_at timestamp")
+    got = {r.response_id: r.previous_response_id for r in previous_response(rows, ["currency_code"]).collect()}
+    assert got == {0: None, 1: 0, 2: 1, 3: 2, 9: None}
