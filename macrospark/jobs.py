@@ -437,10 +437,12 @@ def etl_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.etl_load(wh, _inputs(spark, folder))
 
 
-def replay_run_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table rebuilt by applying every landed run in order."""
+def replay_run_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The fact table as every landed run's load in order leaves it. With a ``location``
+    to keep, a later call applies only the runs since."""
     t = Tables(spark, folder)
-    return load.replay_run_history(spark, _inputs(spark, folder), t.wh_countries, t.wh_years, t.wh_facts)
+    return load.replay_run_history(spark, _inputs(spark, folder), t.wh_countries, t.wh_years, t.wh_facts,
+                                   location)
 
 
 def report_cache(spark: SparkSession, folder: str) -> DataFrame:

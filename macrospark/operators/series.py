@@ -79,19 +79,24 @@ def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_res
     latest = (latest_rate_responses(countries, rate_responses)
               .join(fetched_entities.select("country_code"), "country_code", "left_semi")
               .select("country_code", "response_id"))
-    checked = with_rate_checks(chosen(rate_responses, latest))
+    fetched = response_rates(with_rate_checks(chosen(rate_responses, latest)))
+    return overridden.unionByName(fetched.drop("response_id"))
+
+
+def response_rates(rate_checked: DataFrame) -> DataFrame:
+    """(response_id, country_code, year, fx_rate, origin): the annual means of each
+    usable response, and the constant fallback of every other, from one parse."""
     # A failed response has its requested years in place of dates.
     requested = F.transform(requested_years("url"), lambda y: F.struct(
         y.cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
-    observed = checked.select("country_code", "currency_code", "usable", F.explode(
+    observed = rate_checked.select("response_id", "country_code", "currency_code", "usable", F.explode(
         F.when(F.col("usable"), F.map_entries("rates")).otherwise(requested)).alias("_entry"))
-    fetched = (observed.select(
-        "country_code", F.when(F.col("usable"), "source").otherwise("fallback").alias("origin"),
+    return (observed.select(
+        "response_id", "country_code", F.when(F.col("usable"), "source").otherwise("fallback").alias("origin"),
         year_of_key("_entry.key").alias("year"),
         F.when(F.col("usable"), member_quote("_entry.value", "currency_code"))
         .otherwise(schemas.FALLBACK_RATE).alias("fx_rate"))
-        .groupBy("country_code", "year", "origin").agg(F.avg("fx_rate").alias("fx_rate")))
-    return overridden.unionByName(fetched)
+        .groupBy("response_id", "country_code", "year", "origin").agg(F.avg("fx_rate").alias("fx_rate")))
 
 
 def indicator_annual_series(countries: DataFrame, indicator_specs: DataFrame,

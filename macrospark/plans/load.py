@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrospark import schemas, storage
-from macrospark.operators.series import align_series, indicator_annual_series, rate_annual_series
+from macrospark.operators.history import previous_response, response_values
+from macrospark.operators.series import (
+    align_series, indicator_annual_series, override_cleanup, rate_annual_series, response_rates, series_override)
 from macrospark.plans.warehouse import Warehouse, resolve_keys, upsert
 from macrospark.sources.responses import (
-    distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
+    chosen, distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
 
 
 @dataclass
@@ -34,12 +36,6 @@ class LoadInputs:
     def distinct_indicators(self) -> DataFrame:
         return distinct_responses(self.indicator_responses)
 
-    def up_to(self, end_col) -> "LoadInputs":
-        """Only responses requested at or before ``end_col`` (a literal timestamp)."""
-        return LoadInputs(self.countries, self.indicator_specs, self.rate_overrides,
-                          self.rate_responses.where(F.col("requested_at") <= end_col),
-                          self.indicator_responses.where(F.col("requested_at") <= end_col))
-
 
 def aligned_series(inputs: LoadInputs) -> DataFrame:
     rates = rate_annual_series(inputs.countries, inputs.rate_overrides, inputs.rate_responses)
@@ -75,22 +71,76 @@ def run_ends(rate_responses: DataFrame, indicator_responses: DataFrame) -> DataF
     return both.groupBy("run_id").agg(F.max("requested_at").alias("end"))
 
 
-def replay_run_history(spark, inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame,
+def applied_spans(responses: DataFrame, subject: list[str], ends: DataFrame, last_end) -> DataFrame:
+    """(response_id, since, last_run): the run ends from ``since`` to ``last_run`` saw
+    the response as the latest of its ``subject``. Responses that no run saw so, as
+    they were retried within theirs, are left out. Only metadata is read."""
+    meta = responses.select("response_id", "requested_at", *subject).distinct()
+    replaced = (previous_response(meta, subject).where("previous_response_id is not null")
+                .select(F.col("previous_response_id").alias("response_id"), F.col("requested_at").alias("at")))
+    spans = meta.select("response_id", F.col("requested_at").alias("since")).join(replaced, "response_id", "left")
+
+    # The last run end before each replacement: first within its day, then from earlier days.
+    points = (spans.where("at is not null").withColumn("end", F.lit(None).cast("timestamp"))
+              .unionByName(ends.select("end", F.col("end").alias("at")), allowMissingColumns=True)
+              .withColumn("_day", F.to_date("at")))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # a row for each day
+    carried = (points.groupBy("_day").agg(F.max("end").alias("_end"))
+               .select("_day", F.max("_end").over(earlier).alias("_carried")))
+    within = Window.partitionBy("_day").orderBy("at", F.col("end").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    past = (points.withColumn("_within", F.max("end").over(within)).where("response_id is not null")
+            .join(carried, "_day")
+            .select("response_id", "since", F.coalesce("_within", "_carried").alias("last_run")))
+    current = spans.where("at is null").select("response_id", "since", F.lit(last_end).alias("last_run"))
+    return past.where("last_run >= since").unionByName(current)
+
+
+def replay_run_history(spark: SparkSession, inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame,
                        stored_facts: DataFrame, location: str | None = None) -> DataFrame:
-    """Rebuild the facts by applying every landed run's load in order of its
-    end (ties by run_id), each seeing only responses requested up to that end.
+    """The facts as they are after every landed run's load in order of its end (ties by
+    run_id), each seeing only responses requested up to that end.
 
-    Each applied run is written as a numbered snapshot, so a stopped replay
-    resumes after the last completed run instead of starting over.
+    A fact keeps what the last load that had its key wrote, so no load is repeated: each
+    response counts for the runs that saw it as the latest, each key takes its last run,
+    and every measure is read as of that run. The result is written to ``location``
+    under the last run's end; a later call there applies only the runs since.
     """
-    location = location or storage.new_folder(spark, "replay")
-    table = storage.SnapshotTable(spark, location, schemas.WH_FACTS)
-    runs = run_ends(inputs.rate_responses, inputs.indicator_responses).orderBy("end", "run_id").collect()
-    done = table.latest_version()
-    current = table.read(done) if done is not None else stored_facts
-    start = 0 if done is None else done + 1
-    for i in range(start, len(runs)):
-        end = F.lit(runs[i]["end"])
-        batch = load_batch(inputs.up_to(end), dim_countries, dim_time)
-        current = table.write(upsert(current, batch), i)
-    return current
+    table = storage.SnapshotTable(spark, location or storage.new_folder(spark, "replay"), schemas.WH_FACTS)
+    ends = run_ends(inputs.rate_responses, inputs.indicator_responses).select("end").distinct()
+    last = ends.agg(F.max("end").alias("end"), F.unix_micros(F.max("end")).alias("version")).first()
+    applied = table.latest_version()
+    facts = stored_facts if applied is None else table.read(applied)
+    if last.end is None or applied is not None and applied >= last.version:
+        return facts
+
+    def seen(responses: DataFrame, subject: list[str]) -> DataFrame:
+        spans = applied_spans(responses, subject, ends, last.end)
+        return spans if applied is None else spans.where(F.unix_micros("last_run") > applied)
+
+    overrides = override_cleanup(inputs.rate_overrides)
+    fetched = inputs.countries.join(overrides, "currency_code", "left_anti").select("country_code")
+    rate_spans = seen(inputs.rate_responses.join(fetched, "country_code", "left_semi"), ["country_code"])
+    rates = response_rates(with_rate_checks(chosen(inputs.rate_responses, rate_spans))).join(rate_spans, "response_id")
+    item_spans = seen(inputs.indicator_responses, ["source_code", "indicator_code"])
+    items = (response_values(with_indicator_checks(chosen(inputs.indicator_responses, item_spans)), inputs.indicator_specs)
+             .join(item_spans, "response_id").join(inputs.countries.select("country_code", "source_code"), "source_code"))
+    columns = ["country_code", "year", "measure", "value", "last_run"]
+    fixed = series_override(inputs.countries, overrides).select(
+        "country_code", "year", F.lit("fx_rate").alias("measure"), F.col("fx_rate").alias("value"),
+        F.lit(last.end).alias("last_run"))
+    values = (fixed.unionByName(rates.select("*", F.lit("fx_rate").alias("measure"), F.col("fx_rate").alias("value"))
+                                .select(*columns))
+              .unionByName(items.select(*columns)))
+    path = storage.new_folder(spark, "replay-values")  # read twice below
+    values.write.parquet(path)
+    values = spark.read.schema(values.schema).parquet(path)
+
+    keys = values.groupBy("country_code", "year").agg(F.max("last_run").alias("_run"))
+    # No run after the key's last one saw any of its measures, so those it saw end with it.
+    as_of = values.join(keys, ["country_code", "year"]).where(F.col("last_run") == F.col("_run"))
+    is_rate = F.col("measure") == "fx_rate"
+    aligned = align_series(inputs.countries, as_of.where(is_rate).withColumnRenamed("value", "fx_rate"), as_of.where(~is_rate))
+    result = table.write(upsert(facts, resolve_keys(aligned, dim_countries, dim_time)), last.version)
+    storage.remove(spark, path)
+    return result

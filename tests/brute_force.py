@@ -68,13 +68,16 @@ def latest(df, keys):
     return df.groupby(keys, dropna=False).tail(1)
 
 
-def load_batch(folder):
-    """Rows (country_key, time_key, fx, gdp, inflation) a load writes."""
+def load_batch(folder, end=None):
+    """Rows (country_key, time_key, fx, gdp, inflation) a load writes that sees the
+    responses requested up to ``end``."""
     countries = table(folder, "countries")
     specs = table(folder, "indicator_specs")
     ovr = table(folder, "rate_overrides")
     rr = table(folder, "rate_responses").drop_duplicates("response_id")
     ir = table(folder, "indicator_responses").drop_duplicates("response_id")
+    if end is not None:
+        rr, ir = rr[rr.requested_at <= end], ir[ir.requested_at <= end]
     whc = table(folder, "wh_countries")
     why = table(folder, "wh_years")
 
@@ -140,3 +143,14 @@ def etl_load(folder):
     kept = [tuple(None if pd.isna(v) else v for v in r) for r in facts.itertuples(index=False)
             if (r.country_key, r.time_key) not in keys]
     return [(int(r[0]), int(r[1]), *r[2:]) for r in kept] + batch
+
+
+def replay(folder, until=None):
+    """The facts after one load for each run in order of its end, up to ``until``."""
+    both = pd.concat([table(folder, n)[["run_id", "requested_at"]] for n in ("rate_responses", "indicator_responses")])
+    facts = {(int(r[0]), int(r[1])): tuple(None if pd.isna(v) else v for v in r[2:])
+             for r in table(folder, "wh_facts").itertuples(index=False)}
+    for end in sorted(set(both.groupby("run_id").requested_at.max())):
+        if until is None or end <= until:
+            facts.update({r[:2]: r[2:] for r in load_batch(folder, end)})
+    return [(*k, *v) for k, v in facts.items()]
