@@ -10,6 +10,7 @@ large group is written out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,8 +119,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     grouped = classes.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n"))
-    # Small groups share a task; a large one is cut into parts, each compared with each.
-    tasks = F.lit(64)
+    # Small groups share a task, of about BLOCK vectors; a large one is cut into parts, each compared with each.
+    tasks = F.lit(max(64, math.ceil(grouped.count() / BLOCK)))
     parts = F.ceil(F.col("n") / (4 * BLOCK)).cast("int")
     dealt = staged(grouped.join(sizes, "component").withColumn("parts", parts)
                    .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))

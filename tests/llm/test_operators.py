@@ -146,6 +146,25 @@ def test_vectors_of_a_label_are_linked(spark):
     assert got == expected + [(i, 0, i, True) for i in range(120, 124)]
 
 
+def test_tasks_that_count_links_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
+    count = embedding_dedup._count
+
+    def bounded(threshold):
+        run = count(threshold)
+
+        def checked(left, right):
+            assert max(len(left), len(right)) <= 48
+            return run(left, right)
+        return checked
+
+    monkeypatch.setattr(embedding_dedup, "_count", bounded)
+    x = np.repeat(np.random.default_rng(3).standard_normal((2_500, 24)), 2, axis=0)
+    x[1::2] *= 1 + 0.01 * np.arange(24)
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert embedding_dedup.link_vectors(table).where("n_links = 1").count() == 5_000
+
+
 def test_nearest_vectors_are_found(spark):
     x, table = vectors(spark)
     queries = table.where("vec_id % 10 = 0")
