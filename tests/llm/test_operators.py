@@ -146,6 +146,22 @@ def test_vectors_of_a_label_are_linked(spark):
     assert got == expected + [(i, 0, i, True) for i in range(120, 124)]
 
 
+def test_lone_pairs_are_found_where_vectors_point_one_way(spark, monkeypatch):
+    # As little for these vectors as the usual values are for millions.
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 16)
+    monkeypatch.setattr(embedding_dedup, "PASSES", 6)
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((3_000, 64)) / 8
+    x[:, 0] += 1.5
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((200, 64))
+    aside -= (aside * x[:200]).sum(1, keepdims=True) * x[:200]
+    x[200:400] = 0.931 * x[:200] + (1 - 0.931**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    component = [r.component_id for r in embedding_dedup.link_vectors(table, 0.93).orderBy("vec_id").collect()]
+    assert sum(component[i] == component[200 + i] for i in range(200)) >= 194
+
+
 def test_tasks_that_count_links_stay_small(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
     count = embedding_dedup._count
