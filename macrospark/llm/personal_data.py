@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.llm.common import may_hold, membership_filter, staged, text_slices
-from macrospark.llm.words import split_words
+from macrospark.llm.words import Words, split_words
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 #: Words on each side of an entity that count as beside it.
@@ -38,6 +38,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
+_MARKS = np.zeros(256, bool)
+_MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+_BREAKS = np.zeros(256, bool)
+_BREAKS[[0x20, *range(0x09, 0x0E)]] = True
+
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
 
@@ -76,6 +81,29 @@ def find(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def bare_words(texts: list[bytes]) -> Words:
+    """The words of UTF-8 texts without the marks at their ends; those within a word stay."""
+    raw = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8).copy()
+    mark = _MARKS[raw]
+    # Quotes, dashes and dots beyond ASCII: U+2010 to U+203F, and those of U+00A1 to U+00BF.
+    at = np.flatnonzero(raw == 0xE2)
+    at = at[(raw[np.minimum(at + 1, len(raw) - 1)] == 0x80) & (raw[np.minimum(at + 2, len(raw) - 1)] >= 0x90)]
+    mark[at] = mark[at + 1] = mark[at + 2] = True
+    at = np.flatnonzero(raw == 0xC2)
+    at = at[np.isin(raw[np.minimum(at + 1, len(raw) - 1)], [0xA1, 0xAB, 0xBB, 0xBF])]
+    mark[at] = mark[at + 1] = True
+    change = np.flatnonzero(mark[1:] != mark[:-1]) + 1
+    starts, ends = change[0::2], change[1::2]
+    outer = _BREAKS[raw[starts - 1]] | _BREAKS[raw[ends]]
+    step = np.zeros(len(raw), np.int8)
+    step[starts[outer]] = 1
+    step[ends[outer]] = -1
+    raw[np.cumsum(step, dtype=np.int8) > 0] = 0x20
+    data = raw[1:].tobytes()
+    bounds = np.cumsum([0, *(len(t) + 1 for t in texts)]).tolist()
+    return split_words([data[a:b - 1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``(text_hash, terms)``: for each text the places of the terms that disclose an
     entity, as (start, end) in code points."""
@@ -87,9 +115,11 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
                 for start, _, end in find(text):
                     entity = xxhash.xxh3_64_intdigest(text[start:end]) >> 1
                     # A few hundred letters hold the words next to it.
-                    left = text[max(0, start - 200):start].rpartition("\n")[2].split()[-BESIDE:]
-                    right = text[end:end + 200].partition("\n")[0].split()[:BESIDE]
-                    words = split_words([" ".join(left + right).encode()]).hashes
+                    left = text[max(0, start - 200):start].rpartition("\n")[2]
+                    right = text[end:end + 200].partition("\n")[0]
+                    found = bare_words([left.encode(), right.encode()])
+                    middle = int(found.first[1])
+                    words = found.hashes[max(0, middle - BESIDE):middle + BESIDE]
                     for i, h in enumerate(words):
                         others = np.delete(words, i)
                         # The least hash names the context: passages with most words in common share it.
@@ -118,11 +148,12 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.frombuffer(bitmap, np.uint8)
         for rows, texts in text_slices(batches):
-            words = split_words(texts)
+            words = bare_words(texts)
             hits = np.flatnonzero(may_hold(held, words.hashes))
             of = np.searchsorted(words.first, hits, side="right") - 1
             # Code points before each byte: all bytes but those that continue one.
-            points = np.cumsum(np.append(0, (np.frombuffer(words.data, np.uint8) & 0xC0) != 0x80))
+            data = b"\n".join(texts) + b"\n"
+            points = np.cumsum(np.append(0, (np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
             base = points[words.text_starts[of]]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("text_hash").take(pa.array(of)), pa.array(words.hashes[hits].view(np.int64)),

@@ -207,6 +207,16 @@ def test_words_that_disclose_somebody_are_replaced(spark):
     assert rows[6].text == "only [term] knows" and rows[7].text == texts[7]
 
 
+def test_marks_beside_a_disclosing_word_do_not_hide_it(spark):
+    # A made-up name, with other marks in each text.
+    names = ["Quentarius", "Quentarius,", "(Quentarius)", "“Quentarius”", "Quentarius:", "*Quentarius*"]
+    texts = [f"{prose(i, 9)} {name} jo@x.org {prose(50 + i, 9)}" for i, name in enumerate(names)]
+    texts += ["é “only” (Quentarius), -- “Quentarius” knows", prose(99, 50)]
+    rows = personal_data.sanitise(docs(spark, texts)).orderBy("doc_id").collect()
+    assert rows[6].text == "é “only” ([term]), -- “[term]” knows" and rows[7].text == texts[7]
+    assert not any("Quentarius" in r.text for r in rows)
+
+
 def test_licence_notices_are_named(spark):
     texts = [prose(1, 50) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", prose(2, 90), None, ""]
     rows = licences.scan(docs(spark, texts)).orderBy("doc_id").collect()
