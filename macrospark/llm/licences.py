@@ -5,6 +5,7 @@ word pairs, trained on variations of the families' usual notices, on paragraphs
 of the corpus, and on notices whose licence is of no known family. A family is
 reported when its probability, set on varied notices kept out of training, is high
 enough, and confirmed when the paragraph holds most of one of its templates.
+Neighbouring lines that hold most of a template together are classified as one.
 Other notices are reported as unknown.
 """
 
@@ -86,6 +87,46 @@ class Scanner:
         x[place[row[few[row]]], at[known][few[row]]] = 1
         return lines[few], x
 
+    def wrapped(self, texts: list[bytes]) -> list[tuple[int, int]]:
+        """First and last lines, numbered as in ``rows``, of notices that run over several lines."""
+        words = split_words([t.translate(_PLAIN) for t in texts])
+        if len(words.hashes) < 2:
+            return []
+        line = np.searchsorted(np.flatnonzero(np.frombuffer(words.data, np.uint8) == 10), words.starts)
+        text = np.searchsorted(words.first, np.arange(len(line)), side="right")
+        apart = (np.diff(line) > 1) | (np.diff(text) > 0)
+        paragraph = np.concatenate([[0], np.cumsum(apart)])
+        # A pair counts for the line that it ends in.
+        pair = mixed(words.hashes[:-1] * _PAIR + words.hashes[1:])[~apart]
+        line, paragraph = line[1:][~apart], paragraph[1:][~apart]
+        at = np.minimum(np.searchsorted(self.vocabulary, pair), len(self.vocabulary) - 1)
+        known = self.vocabulary[at] == pair
+        at, line, paragraph = at[known], line[known], paragraph[known]
+        distinct = np.unique(paragraph * len(self.vocabulary) + at)
+        found = set()
+        for _, template in self.templates:
+            held = np.isin(np.arange(len(self.vocabulary)), template)
+            # Half of a template are words; so many pairs are needed even if all of these are there.
+            least = max(1, int(CONFIRMED * len(template)) - (len(template) + 1) // 2)
+            count = np.bincount(distinct[held[distinct % len(self.vocabulary)]] // len(self.vocabulary))
+            hit = np.flatnonzero(held[at])
+            hit = hit[count[paragraph[hit]] >= least]
+            run: list[tuple[int, set[int]]] = []
+            by_line: dict[int, set[int]] = {}
+            of = dict(zip(line[hit].tolist(), paragraph[hit].tolist(), strict=True))
+            for number, gram in zip(line[hit].tolist(), at[hit].tolist(), strict=True):
+                by_line.setdefault(number, set()).add(gram)
+            for number, grams_here in [*by_line.items(), (-1, set())]:
+                before = set().union(*(g for _, g in run))
+                if run and (number != run[-1][0] + 1 or of[number] != of[run[-1][0]] or grams_here <= before):
+                    while len(run) > 1 and run[0][1] <= set().union(*(g for _, g in run[1:])):
+                        run = run[1:]
+                    if len(run) > 1 and len(before) >= least:
+                        found.add((run[0][0], run[-1][0]))
+                    run = []
+                run.append((number, grams_here))
+        return sorted(found)
+
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         size = np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
         z = (x / size) @ self.weights[:-1] + self.weights[-1]
@@ -144,8 +185,8 @@ def train(ordinary: list[bytes], seed: int = 11) -> Scanner:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line, family, probability, template_share, confirmed)``: a row for each
-    line with a licence notice, lines counted from 0.
+    """``(doc_id, line, last_line, family, probability, template_share, confirmed)``: a row
+    for each licence notice with its first and last line, counted from 0.
 
     ``family`` is "unknown" where the notice is of no known family, or not surely of one.
     Null and empty texts have none. Rows that repeat a doc_id are each reported.
@@ -156,26 +197,45 @@ def scan(docs: DataFrame) -> DataFrame:
     scanner = train(sorted(row.text.encode() for row in sample.collect()))
     none = len(scanner.families)
 
+    def judge(low: np.ndarray, high: np.ndarray, x: np.ndarray, first: np.ndarray) -> list[tuple]:
+        p = scanner.probabilities(x)
+        out = []
+        for i in np.flatnonzero((p.argmax(1) != none) & (p[:, none] < 0.5)).tolist():
+            text = int(np.searchsorted(first, low[i], side="right")) - 1
+            family = int(p[i, :none].argmax())
+            share = max(float(x[i, t].mean()) for f, t in scanner.templates if f == family)
+            sure = p[i].argmax() == family and p[i, family] >= scanner.least or share == 1.0
+            out.append((text, int(low[i] - first[text]), int(high[i] - first[text]), scanner.families[family] if sure else "unknown",
+                        float(p[i, family] if sure else p[i, -1]), share, bool(sure and share >= CONFIRMED)))
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             lines, x = scanner.rows(texts)
-            p = scanner.probabilities(x)
-            notice = np.flatnonzero((p.argmax(1) != none) & (p[:, none] < 0.5))
             first = np.cumsum([0, *(t.count(b"\n") + 1 for t in texts)])
-            out = []
-            for i in notice.tolist():
-                text = int(np.searchsorted(first, lines[i], side="right")) - 1
-                family = int(p[i, :none].argmax())
-                share = max(float(x[i, t].mean()) for f, t in scanner.templates if f == family)
-                sure = p[i].argmax() == family and p[i, family] >= scanner.least or share == 1.0
-                out.append((text, int(lines[i] - first[text]), scanner.families[family] if sure else "unknown",
-                            float(p[i, family] if sure else p[i, -1]), share, bool(sure and share >= CONFIRMED)))
-            columns = list(zip(*out, strict=True)) or [[]] * 6
-            kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
+            out = judge(lines, lines, x, first)
+            spans = scanner.wrapped(texts)
+            if spans:
+                every = b"\n".join(texts).split(b"\n")
+                at, x = scanner.rows([b" ".join(every[a:b + 1]) for a, b in spans])
+                low, high = np.array(spans)[at].T
+                # Of notices that overlap the one most like its template is reported.
+                whole = sorted((n for n in judge(low, high, x, first) if n[-1]), key=lambda n: (-n[5], n[2] - n[1], n[:2]))
+                by_text: dict[int, list[tuple]] = {}
+                for n in out:
+                    by_text.setdefault(n[0], []).append(n)
+                for n in whole:
+                    notices = by_text.get(n[0], [])
+                    inside = [o for o in notices if o[1] <= n[2] and n[1] <= o[2]]
+                    if not any(o[-1] and o[5] >= n[5] for o in inside):
+                        by_text[n[0]] = [o for o in notices if o not in inside] + [n]
+                out = sorted(n for notices in by_text.values() for n in notices)
+            columns = list(zip(*out, strict=True)) or [[]] * 7
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(arrays[0]), *arrays[1:]],
-                                             ["doc_id", "line", "family", "probability", "template_share", "confirmed"])
+                                             ["doc_id", "line", "last_line", "family", "probability", "template_share", "confirmed"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, family string, probability double, "
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, line int, last_line int, family string, probability double, "
              "template_share double, confirmed boolean")

@@ -123,8 +123,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence notices in documents: ``(doc_id, line, family, probability,
-    template_share, confirmed)``."""
+    """Licence notices in documents: ``(doc_id, line, last_line, family,
+    probability, template_share, confirmed)``."""
     return licences.scan(table(spark, folder, "documents"))
 
 

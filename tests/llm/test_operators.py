@@ -223,6 +223,16 @@ def test_licence_notices_are_named(spark):
     assert [(r.doc_id, r.line, r.family, r.confirmed) for r in rows] == [(0, 1, "MIT", True), (1, 0, "CC-BY-NC", True)]
 
 
+def test_notices_over_several_lines_are_found_whole(spark):
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+    texts = [f"{prose(1, 50)}\n\n{gpl}\n\n{prose(2, 50)}", "# Released under\n# the MIT\n# License", prose(3, 90)]
+    rows = licences.scan(docs(spark, texts)).where("confirmed").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.line, r.last_line, r.family) for r in rows] == [(0, 2, 4, "GPL"), (1, 0, 2, "MIT")]
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     for rows in (docs(spark, near_copies()).drop("score"), docs(spark, []).drop("score")):
