@@ -1,7 +1,7 @@
 """Named corpus jobs: each takes (spark, folder) and returns a DataFrame.
 
-``folder`` holds ``documents``, ``labels`` and ``embeddings`` as
-``<name>.parquet``. Tokenizer files are read from the folder that the
+``folder`` holds ``documents``, ``labels``, ``embeddings`` and ``conversations``
+as ``<name>.parquet``. Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -17,17 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrospark.llm import (
-    bpe, embedding_dedup, jaccard_join, licences, line_dedup, nearest_vectors, packing, personal_data,
-    quality, toxicity,
+    bpe, conversation_trie, curve_packing, embedding_dedup, jaccard_join, licences, line_dedup, nearest_vectors,
+    packing, personal_data, quality, toxicity, whitening,
 )
 from macrospark.llm.common import staged, table, text_slices
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 SEQUENCE_TOKENS, END_OF_TEXT = 4096, 1
+#: Conversations whose ids lie in one stretch of this length may open with the same turns ...
+BRANCHES = 5
+#: ... of which there are fewer than this.
+OPENING_TURNS = 9
 
 
-def _tokenizer() -> str:
-    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+def _tokenizer(name: str = TOKENIZER) -> str:
+    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +144,39 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = map(count, ("email", "ip", "card", "phone"))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def documents_along_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into sequences of 2048 tokens with their likes: ``(doc_id, start,
+    length, ids_crc32, doc_tokens, sequence_id, offset)``."""
+    return curve_packing.pack_along_curve(table(spark, folder, "documents"), _tokenizer(BYTE_TOKENIZER), 2048, END_OF_TEXT)
+
+
+def branched(convs: DataFrame) -> DataFrame:
+    """Conversations that branch off a common one: of every five ids, all open with turns
+    of the first, and go on with their own. How many turns are taken over depends on the id."""
+    opening = F.crc32(F.col("conv_id").cast("string").cast("binary")) % OPENING_TURNS
+    first = F.col("conv_id") - F.col("conv_id") % BRANCHES
+    heads = (convs.where(F.col("conv_id") % BRANCHES == 0)
+             .select(F.col("conv_id").alias("first"), F.slice("turns", 1, OPENING_TURNS - 1).alias("head")))
+    own = convs.select("conv_id", first.alias("first"), opening.cast("int").alias("n"), "turns")
+    none = F.array().cast("array<string>")
+    return own.join(heads, "first", "left").select("conv_id", F.concat(
+        F.slice(F.coalesce("head", none), F.lit(1), F.col("n")),
+        F.slice("turns", F.col("n") + 1, F.greatest(F.size("turns"), F.lit(1)))).alias("turns"))
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """All openings of the branched conversations as a trie: ``(conv_id, depth,
+    parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256)``."""
+    convs = staged(conversation_trie.conversations(table(spark, folder, "conversations")), "conversations")
+    return conversation_trie.shared_openings(branched(convs))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all vectors on the eight strongest components: ``(vec_id, component, n,
+    deviation, whitened, explained, identity_error, exact_deviation)``. ``deviation`` is null
+    where it exceeds a long; ``exact_deviation`` has more digits."""
+    rows = whitening.whitened_components(table(spark, folder, "embeddings"), k=8)
+    return rows.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                       "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
