@@ -46,7 +46,7 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in own]
@@ -67,7 +67,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
-        self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
+        self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
         self.short_way = (steps[0].get("pattern") == {"Regex": _WORD_SPLIT}
                           and "Lowercase" in json.dumps(spec.get("normalizer")))

@@ -11,75 +11,65 @@ is padded.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from macrospark.llm.bpe import byte_letters
 from macrospark.llm.common import staged, text_slices
 
 #: Dimensions of a hashed vector, and bits of each that the curve tells apart.
 DIMENSIONS, BITS = 4, 12
 #: Tokens of a range, about.
 RANGE_TOKENS = 8_000_000
-#: Distinct words whose ids a task remembers, and the longest such word in characters.
-REMEMBERED, WORD = 400_000, 64
 
 
 # ------------------------------------------------------------------------ tokens
 
-#: Words with the white space before them. No token of a byte-level tokenizer with the usual
-#: split pattern goes from one into the next ...
-_WORDS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-#: ... unless ASCII white space follows other white space.
-_MIXED = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
-#: One or no space and letters are a single unit of that pattern.
-_LETTERS = re.compile(" ?[A-Za-z]+")
+#: How byte-level tokenizers usually split a text into units before merging bytes.
+_UNITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class Words(dict):
-    """Ids of words, packed as little-endian unsigned 32-bit integers, by the word."""
+class Encoder:
+    """Encodes texts to the ids that the ``tokenizers`` library gives them.
+
+    Plain byte-level tokenizers whose merges make tokens in the order of their ids are read
+    by ``tiktoken``, which takes half the time for the same ids; all others by the library.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
         steps = json.loads(definition)
-        split = steps.get("pre_tokenizer") or {}
-        self.by_word = (steps.get("normalizer") is None and split.get("type") == "ByteLevel"
-                        and split.get("use_regex", True) and not split.get("add_prefix_space"))
-
-    def __missing__(self, word: str) -> bytes:
-        if _LETTERS.fullmatch(word):
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.replace(" ", "Ġ"))]
+        split, model = steps.get("pre_tokenizer") or {}, steps["model"]
+        special = {token["content"]: token["id"] for token in steps.get("added_tokens", [])}
+        plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+                 and steps.get("normalizer") is None and model.get("type") == "BPE" and not model.get("ignore_merges")
+                 and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+                 and not any(token.get(k) for token in steps.get("added_tokens", []) for k in ("lstrip", "rstrip", "single_word")))
+        made = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" "))) for m in model.get("merges", [])]
+        if plain and len(made) + 256 == len(model["vocab"].keys() - special.keys()) and made == sorted(made):
+            byte = {letter: value for value, letter in byte_letters().items()}
+            ranks = {bytes(map(byte.get, token)): i for token, i in model["vocab"].items() if token not in special}
+            known = tiktoken.Encoding("plain", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens=special)
+            self.encode = lambda text: known.encode_to_numpy(text, allowed_special="all")
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
-        if len(word) <= WORD:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """The ids that the tokenizer gives the whole text."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        if not self.by_word or _MIXED.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
+            library = Tokenizer.from_str(definition)
+            library.no_padding()
+            library.no_truncation()
+            self.encode = lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(maxsize=1)
-def words(definition: str) -> Words:
-    """One memory for all tasks that a worker process runs."""
-    return Words(definition)
+def encoder(definition: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return Encoder(definition)
 
 
 # ------------------------------------------------------------------------- curve
@@ -173,9 +163,9 @@ def pack_along_curve(docs: DataFrame, definition: str, capacity: int = 2048, end
     kind = np.dtype("<u2" if max(size, end + 1) <= 2**16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = words(definition)
+        known = encoder(definition)
         for rows, texts in text_slices(batches):
-            ids = [np.frombuffer(known.encode(t.decode("utf-8", "replace")), "<u4") for t in texts]
+            ids = [known.encode(t.decode("utf-8", "replace")) for t in texts]
             packed = [np.append(x, np.uint32(end)).astype(kind).tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(curve_keys(ids, size)), pa.array([len(x) + 1 for x in ids], pa.int64()),

@@ -21,14 +21,14 @@ def test_the_curve_visits_every_cell_and_moves_by_one(spark):
     assert (steps == 1).all()
 
 
-def test_words_give_the_ids_of_the_whole_text():
+def test_ids_equal_those_of_the_library():
     library = Tokenizer.from_file(TOKENIZER)
     with open(TOKENIZER, encoding="utf-8") as file:
-        words = curve_packing.Words(file.read())
+        encoder = curve_packing.Encoder(file.read())
     rng = random.Random(5)
     for _ in range(3_000):
         text = "".join(rng.choices(["a", "It", "'s", "7", " ", " ", "\n", "\t", "\xa0", " ", "\x1c", "é", "!", "<|endoftext|>"], k=12))
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_token_lies_in_one_piece(spark, monkeypatch):
