@@ -437,6 +437,13 @@ def etl_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.etl_load(wh, _inputs(spark, folder))
 
 
+def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which response, override or fallback gave each measure of the facts after a load."""
+    wh = _restored(spark, folder, "lineage")
+    load.etl_load(wh, _inputs(spark, folder))
+    return wh.lineage()
+
+
 def replay_run_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The fact table as every landed run's load in order leaves it. With a ``location``
     to keep, a later call applies only the runs since."""

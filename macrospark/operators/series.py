@@ -64,7 +64,12 @@ def empty_fallback(indicator_checked: DataFrame) -> DataFrame:
 
 
 def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_responses: DataFrame) -> DataFrame:
-    """(country_code, year, fx_rate, origin) per entity from landed rate responses,
+    """(country_code, year, fx_rate, origin) as ``traced_rate_series`` gives them."""
+    return traced_rate_series(countries, rate_overrides, rate_responses).drop("response_id")
+
+
+def traced_rate_series(countries: DataFrame, rate_overrides: DataFrame, rate_responses: DataFrame) -> DataFrame:
+    """(country_code, year, fx_rate, origin, response_id) per entity from landed rate responses,
     redeliveries included.
 
     Entities with overridden currencies take the override series ('override').
@@ -74,13 +79,14 @@ def rate_annual_series(countries: DataFrame, rate_overrides: DataFrame, rate_res
     and parsed, once for both outcomes.
     """
     cleaned = override_cleanup(rate_overrides)
-    overridden = series_override(countries, cleaned).withColumn("origin", F.lit("override"))
+    overridden = (series_override(countries, cleaned).withColumn("origin", F.lit("override"))
+                  .withColumn("response_id", F.lit(None).cast("long")))
     fetched_entities = countries.join(cleaned.select("currency_code").distinct(), "currency_code", "left_anti")
     latest = (latest_rate_responses(countries, rate_responses)
               .join(fetched_entities.select("country_code"), "country_code", "left_semi")
               .select("country_code", "response_id"))
     fetched = response_rates(with_rate_checks(chosen(rate_responses, latest)))
-    return overridden.unionByName(fetched.drop("response_id"))
+    return overridden.unionByName(fetched)
 
 
 def response_rates(rate_checked: DataFrame) -> DataFrame:
@@ -101,7 +107,13 @@ def response_rates(rate_checked: DataFrame) -> DataFrame:
 
 def indicator_annual_series(countries: DataFrame, indicator_specs: DataFrame,
                             indicator_responses: DataFrame) -> DataFrame:
-    """(country_code, measure, year, value) from each entity's latest indicator
+    """(country_code, measure, year, value) as ``traced_indicator_series`` gives them."""
+    return traced_indicator_series(countries, indicator_specs, indicator_responses).drop("response_id")
+
+
+def traced_indicator_series(countries: DataFrame, indicator_specs: DataFrame,
+                            indicator_responses: DataFrame) -> DataFrame:
+    """(country_code, measure, year, value, response_id) from each entity's latest indicator
     response per indicator when it is usable; a year listed twice takes the
     later item. Only the chosen bodies are shuffled and parsed."""
     latest = (latest_indicator_responses(countries, indicator_specs, indicator_responses)
@@ -110,28 +122,33 @@ def indicator_annual_series(countries: DataFrame, indicator_specs: DataFrame,
     values = drop_missing(indicator_items(checked, indicator_specs))
     return (values.join(latest, "response_id")
             .groupBy("country_code", "measure", "year")
-            .agg(F.max_by("value", "pos").alias("value")))
+            .agg(F.max_by("value", "pos").alias("value"), F.max("response_id").alias("response_id")))
 
 
-def align_series(countries: DataFrame, rate_series: DataFrame, indicator_series: DataFrame) -> DataFrame:
+def align_series(countries: DataFrame, rate_series: DataFrame, indicator_series: DataFrame,
+                 traced: bool = False) -> DataFrame:
     """Full outer alignment of the rate, gdp and inflation series on
     (country_code, year): every year any series has, NULL where one lacks it.
 
     Written as one union and one grouping instead of two chained full outer
-    joins, so the series are shuffled once by (country_code, year).
+    joins, so the series are shuffled once by (country_code, year). ``traced``
+    series bring their origins along, as the columns of ``schemas.LINEAGE``.
     """
+    trace = ["origin", "response_id"] if traced else []
+    if traced:
+        indicator_series = indicator_series.withColumn("origin", F.lit("source"))
     long = (rate_series.select("country_code", "year", F.lit("fx_rate").alias("measure"),
-                               F.col("fx_rate").alias("value"))
-            .unionByName(indicator_series.select("country_code", "year", "measure", "value")))
-    wide = (long.groupBy("country_code", "year")
-            .agg(F.max(F.when(F.col("measure") == "fx_rate", F.col("value"))).alias("fx_rate"),
-                 F.max(F.when(F.col("measure") == "gdp", F.col("value"))).alias("gdp"),
-                 F.max(F.when(F.col("measure") == "inflation", F.col("value"))).alias("inflation")))
+                               F.col("fx_rate").alias("value"), *trace)
+            .unionByName(indicator_series.select("country_code", "year", "measure", "value", *trace)))
+    of = lambda measure, column: F.max(F.when(F.col("measure") == measure, F.col(column)))
+    names = {"fx": "fx_rate", "gdp": "gdp", "inflation": "inflation"}
+    wide = long.groupBy("country_code", "year").agg(
+        *[of(m, "value").alias(m) for m in names.values()],
+        *[of(m, t).alias(f"{short}_{t}") for short, m in names.items() for t in trace])
     return (wide.join(countries.select("country_code", "country_name"), "country_code", "left")
-            .select("country_code", "country_name", "year",
-                    nan_to_null("fx_rate").alias("fx_rate"),
-                    nan_to_null("gdp").alias("gdp"),
-                    nan_to_null("inflation").alias("inflation")))
+            .select("country_code", "country_name", "year", *[nan_to_null(m).alias(m) for m in names.values()],
+                    *[F.coalesce(f"{short}_{t}", F.lit("none")).alias(f"{short}_{t}") if t == "origin" else f"{short}_{t}"
+                      for short in names for t in trace]))
 
 
 def normalize_measures(df: DataFrame, measures=tuple(schemas.MEASURES)) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from macrospark import schemas, storage
 from macrospark.operators.history import previous_response, response_values
 from macrospark.operators.series import (
-    align_series, indicator_annual_series, override_cleanup, rate_annual_series, response_rates, series_override)
+    align_series, override_cleanup, response_rates, series_override, traced_indicator_series, traced_rate_series)
 from macrospark.plans.warehouse import Warehouse, resolve_keys, upsert
 from macrospark.sources.responses import (
     chosen, distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
@@ -30,38 +30,54 @@ class LoadInputs:
     rate_responses: DataFrame
     indicator_responses: DataFrame
 
-    def distinct_rates(self) -> DataFrame:
-        return distinct_responses(self.rate_responses)
 
-    def distinct_indicators(self) -> DataFrame:
-        return distinct_responses(self.indicator_responses)
+def aligned_series(inputs: LoadInputs, traced: bool = False) -> DataFrame:
+    """The series of a load; ``traced`` adds the columns of ``schemas.LINEAGE``."""
+    rates = traced_rate_series(inputs.countries, inputs.rate_overrides, inputs.rate_responses)
+    inds = traced_indicator_series(inputs.countries, inputs.indicator_specs, inputs.indicator_responses)
+    return align_series(inputs.countries, rates, inds, traced)
 
 
-def aligned_series(inputs: LoadInputs) -> DataFrame:
-    rates = rate_annual_series(inputs.countries, inputs.rate_overrides, inputs.rate_responses)
-    inds = indicator_annual_series(inputs.countries, inputs.indicator_specs, inputs.indicator_responses)
-    return align_series(inputs.countries, rates, inds)
+def load_batch(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame, traced: bool = False) -> DataFrame:
+    """The fact rows one load writes, keyed against the stored dimensions."""
+    return resolve_keys(aligned_series(inputs, traced), dim_countries, dim_time)
 
 
-def load_batch(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """The fact rows one load writes, keyed against the stored dimensions."""
-    return resolve_keys(aligned_series(inputs), dim_countries, dim_time)
+def landed_since(responses: DataFrame, micros: int | None) -> DataFrame:
+    """Responses landed at a time or later, and those without a landing time."""
+    if micros is None:
+        return responses
+    return responses.where(F.col("landed_at").isNull() | (F.col("landed_at") >= F.timestamp_micros(F.lit(micros))))
+
+
+def quarantine_new(warehouse: Warehouse, inputs: LoadInputs) -> None:
+    """Adds unusable responses to the quarantine table. Only those landed since the last
+    call are checked; its latest landing time is noted with the table for each source."""
+    table = warehouse.quarantine_table
+    start = table.latest()
+    landed = {"rate": inputs.rate_responses, "indicator": inputs.indicator_responses}
+    new = {source: landed_since(df, start.notes.get(source)) for source, df in landed.items()}
+    latest = {source: df.agg(F.unix_micros(F.max("landed_at"))).first()[0] for source, df in new.items()}
+    found = quarantine(with_rate_checks(distinct_responses(new["rate"])),
+                       with_indicator_checks(distinct_responses(new["indicator"])), inputs.indicator_specs)
+    # Responses landed at the very time noted may have been there already.
+    known = table.read(start.folders).select("source", "response_id")
+    table.write(found.join(known, ["source", "response_id"], "left_anti"), start, [],
+                {source: micros for source, micros in latest.items() if micros is not None})
 
 
 def etl_load(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
     """Run one load into ``warehouse`` and return the fact table after it.
 
-    Steps: create tables if absent and seed dimensions only if empty; validate
-    responses and write unusable ones to the quarantine table; build the batch
-    from usable responses; upsert it in one write. Listeners registered on the
-    warehouse (such as a materialised report) are invalidated by the write.
+    Steps: create tables if absent and seed dimensions only if empty; check newly
+    landed responses and write unusable ones to the quarantine table; build the batch
+    from usable responses; upsert it in one write, each measure with its origin.
+    Listeners registered on the warehouse (such as a materialised report) are
+    told after the write.
     """
     warehouse.init(inputs.countries)
-    warehouse.write_quarantine(quarantine(with_rate_checks(inputs.distinct_rates()),
-                                          with_indicator_checks(inputs.distinct_indicators()),
-                                          inputs.indicator_specs))
-    batch = load_batch(inputs, warehouse.countries(), warehouse.years())
-    return warehouse.upsert_facts(batch)
+    quarantine_new(warehouse, inputs)
+    return warehouse.upsert_facts(load_batch(inputs, warehouse.countries(), warehouse.years(), traced=True))
 
 
 def run_ends(rate_responses: DataFrame, indicator_responses: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Star schema: dimensions, key resolution, fact upsert and the stored tables.
 
 Tables live as Parquet folders under one warehouse location:
-``dim_countries``, ``dim_time`` and ``fact_macro_indicators`` (partitioned by
-``time_key``).
+``dim_countries``, ``dim_time``, ``fact_macro_indicators`` (partitioned by
+``time_key``) and ``quarantined_responses``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from macrospark import schemas, storage
 from macrospark.operators.common import latest_per_key, unique_lookup
@@ -69,7 +69,8 @@ def resolve_keys(aligned: DataFrame, dim_countries: DataFrame, dim_time: DataFra
     return (aligned.join(names, "country_name").join(years, "year")
             .select(F.col("country_key").cast("long"), F.col("time_key").cast("long"),
                     "fx_rate", F.col("gdp").alias("gdp_growth_pct"),
-                    F.col("inflation").alias("inflation_rate_pct")))
+                    F.col("inflation").alias("inflation_rate_pct"),
+                    *[c for c in schemas.LINEAGE.fieldNames() if c in aligned.columns]))
 
 
 def unmapped_staged_rows(aligned: DataFrame, dim_countries: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -123,9 +124,8 @@ def star_join(fact: DataFrame, dim_countries: DataFrame, dim_time: DataFrame) ->
 class Warehouse:
     """The star tables under one location.
 
-    The fact table is a folder of numbered versions, and the last one counts. A load
-    writes the next version beside it and then gives it its name in one step, so a
-    stopped load leaves the table as it was, and rerunning it completes it.
+    Facts are stored with the origin of their measures. A load writes only the years it
+    touches, and a stopped load leaves the table as it was, so rerunning it completes it.
     """
 
     COUNTRIES, YEARS, FACTS, QUARANTINE = ("dim_countries", "dim_time", "fact_macro_indicators",
@@ -135,6 +135,9 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.listeners = []
+        self.fact_table = storage.ManifestTable(
+            spark, self.path(self.FACTS), T.StructType(schemas.WH_FACTS.fields + schemas.LINEAGE.fields), "time_key")
+        self.quarantine_table = storage.ManifestTable(spark, self.path(self.QUARANTINE), schemas.QUARANTINE, "source")
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -148,37 +151,34 @@ class Warehouse:
         not to write them. A table without files is empty, and may be created again."""
         return storage.has_data(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        schema = self._schema(name)
-        path = self.path(name)
-        if name == self.FACTS:
-            path = f"{path}/v={self._version()}"
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.select(*[f.name for f in schema.fields])
-
     def countries(self) -> DataFrame:
-        return self.read(self.COUNTRIES)
+        return self._dimension(self.COUNTRIES)
 
     def years(self) -> DataFrame:
-        return self.read(self.YEARS)
+        return self._dimension(self.YEARS)
+
+    def _dimension(self, name: str) -> DataFrame:
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def facts(self) -> DataFrame:
-        return self.read(self.FACTS)
+        """The facts as they are now; later loads do not change what this returns."""
+        return self.fact_table.read(self.fact_table.latest().folders).select(*schemas.WH_FACTS.fieldNames())
+
+    def lineage(self) -> DataFrame:
+        """Where the measures of each fact came from: the columns of ``schemas.LINEAGE`` by key.
+        Origins are 'stored' where no load has recorded any."""
+        facts = self.fact_table.read(self.fact_table.latest().folders)
+        return facts.select(*schemas.FACT_KEYS, *[
+            F.coalesce(c, F.lit("stored")).alias(c) if c.endswith("origin") else c for c in schemas.LINEAGE.fieldNames()])
 
     def _write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
-        schema = self._schema(name)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if name != self.FACTS:
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(name).fields])
+        if name == self.FACTS:
+            start = self.fact_table.latest()
+            self.fact_table.write(out, start, start.folders)
+        else:
             out.write.mode(mode).parquet(self.path(name))
-            return
-        unfinished = f"{self.path(name)}/_writing-{uuid.uuid4().hex}"
-        out.repartition("time_key").write.partitionBy("time_key").parquet(unfinished)
-        storage.rename(self.spark, unfinished, f"{self.path(name)}/v={self._version() + 1}")
-
-    def _version(self) -> int:
-        """Number of the fact table's last version, 0 if there is none."""
-        names = storage.list_dirs(self.spark, self.path(self.FACTS))
-        return max((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), default=0)
 
     def create_if_absent(self) -> None:
         for name in (self.COUNTRIES, self.YEARS, self.FACTS):
@@ -206,22 +206,27 @@ class Warehouse:
         return True
 
     def upsert_facts(self, batch: DataFrame, order_by: str | None = None) -> DataFrame:
+        """Replaces or adds the facts of ``batch``, which may have the columns of
+        ``schemas.LINEAGE`` too, and returns all facts."""
         keys = list(schemas.FACT_KEYS)
-        current = self.facts()
-        batch = dedup_batch(batch.select(*schemas.WH_FACTS.fieldNames(), *([order_by] if order_by else [])),
-                            keys, order_by)
-        # Stage the batch once: it is read twice below, and its plan (parsing
+        start = self.fact_table.latest()
+        schema = self.fact_table.schema
+        batch = batch.select(*[(F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in schema.fields], *([order_by] if order_by else []))
+        # Stage the batch once: it is read several times below, and its plan (parsing
         # and aligning responses) is the expensive part of a load.
         batch_path = storage.new_folder(self.spark, "fact-batch")
-        batch.write.parquet(batch_path)
-        batch = self.spark.read.schema(schemas.WH_FACTS).parquet(batch_path)
-        self._write(self.FACTS, upsert(current, batch, keys))
+        dedup_batch(batch, keys, order_by).write.parquet(batch_path)
+        batch = self.spark.read.schema(schema).parquet(batch_path)
+        touched = self.fact_table.holding(start, [r.time_key for r in batch.select("time_key").distinct().collect()])
+        self.fact_table.write(upsert(self.fact_table.read(touched), batch, keys), start, touched)
         storage.remove(self.spark, batch_path)
         self._changed()
         return self.facts()
 
-    def write_quarantine(self, quarantined: DataFrame) -> None:
-        quarantined.write.mode("overwrite").parquet(self.path(self.QUARANTINE))
+    def quarantine(self) -> DataFrame:
+        """Every unusable response that a load has met, with its reason."""
+        return self.quarantine_table.read(self.quarantine_table.latest().folders)
 
     def on_change(self, callback) -> None:
         """Register a callback run after every write (e.g. a report cache)."""

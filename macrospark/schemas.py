@@ -76,6 +76,24 @@ WH_FACTS = T.StructType([
     T.StructField("inflation_rate_pct", T.DoubleType()),
 ])
 
+#: Where each measure of a stored fact came from: 'source', 'override' or 'fallback', 'none' if the
+#: load had no value, and the response that gave it.
+LINEAGE = T.StructType([T.StructField(f"{m}_{name}", kind) for m in ("fx", "gdp", "inflation")
+                        for name, kind in (("origin", T.StringType()), ("response_id", T.LongType()))])
+
+SOURCE_ANSWERS = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("response_id", T.LongType()),
+    T.StructField("run_id", T.LongType()), T.StructField("subject", T.StringType()),
+    T.StructField("measure", T.StringType()), T.StructField("status", T.IntegerType()),
+    T.StructField("reason", T.StringType()), T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
     "countries": COUNTRIES,
     "indicator_specs": INDICATOR_SPECS,
@@ -85,6 +103,7 @@ TABLES = {
     "wh_countries": WH_COUNTRIES,
     "wh_years": WH_YEARS,
     "wh_facts": WH_FACTS,
+    "source_answers": SOURCE_ANSWERS,
 }
 
 MEASURES = ["fx_rate", "gdp_growth_pct", "inflation_rate_pct"]

@@ -11,7 +11,7 @@ carries a value. Unusable responses carry the first failing reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrospark.functions.columns import integer_numeral, year_of_key
@@ -31,15 +31,45 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def has_string(body: str, opening: str) -> Column:
+    """Whether some string of the JSON text begins with ``opening``, a single character."""
+    code = opening.encode().hex()
+    return (F.contains(body, F.lit('"' + opening)) | F.contains(body, F.lit('"\\u00' + code))
+            | F.contains(body, F.lit('"\\u00' + code.upper())))
+
+
+def marked_strings(body: str, before: str) -> Column:
+    """``body`` with a space at the start of each string behind one of the characters ``before``.
+
+    Parsed as text, a string that holds an object or an array looks like one, but for this
+    space. One that falls behind a closing quote changes nothing.
+    """
+    return F.regexp_replace(body, rf'([{before}]\s*")', "$1 ")
+
+
+def last_members(members: Column) -> Column:
+    """The map of a parsed object with one entry for each name: the last one counts, as
+    JSON parsers usually read repeated names. ``from_json`` keeps them all."""
+    names = F.map_keys(members)
+    placed = F.transform(F.map_entries(members), lambda e, i: F.struct(
+        e["key"].alias("key"), i.alias("at"), e["value"].alias("value")))
+    # The outer transform only gives the sorted entries a name, so that they are sorted once.
+    last = F.transform(F.array(F.sort_array(placed)), lambda sorted_: F.filter(
+        sorted_, lambda e, i: (i == F.size(sorted_) - 1) | (F.get(sorted_, i + 1)["key"] != e["key"])))[0]
+    entries = F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(entries)).otherwise(members)
+
+
 def with_rate_checks(responses: DataFrame) -> DataFrame:
     """Add ``rates`` (member name -> raw member JSON), ``usable`` and ``reason``.
 
     The body is parsed once; members stay raw text so that one malformed member
     cannot null the whole map, and member values are only parsed when exploded.
     """
-    parsed = responses.withColumn(
-        "rates", F.when(F.col("status") == 200,
-                        F.from_json("body", RATE_DOC, JSON_OPTIONS)["rates"]))
+    parsed = (responses.withColumn("rates", F.when(F.col("status") == 200, F.from_json(
+        F.when(has_string("body", "{"), marked_strings("body", ":")).otherwise(F.col("body")),
+        RATE_DOC, JSON_OPTIONS)["rates"]))
+        .withColumn("rates", last_members(F.col("rates"))))
     rates = F.col("rates")
     members_ok = (F.forall(F.map_keys(rates), lambda k: year_of_key(k).isNotNull())
                   & F.forall(F.map_values(rates), lambda v: v.startswith("{") & F.json_object_keys(v).isNotNull()))
@@ -60,13 +90,15 @@ def with_indicator_checks(responses: DataFrame) -> DataFrame:
               .withColumn("items", F.from_json(F.try_element_at("_elements", F.lit(2)),
                                                INDICATOR_ITEMS, JSON_OPTIONS)))
     elements, items = F.col("_elements"), F.col("items")
+    marked = F.from_json(marked_strings("body", "\\[,"), "array<string>", JSON_OPTIONS)
+    second = F.try_element_at(F.when(has_string("body", "["), marked).otherwise(elements), F.lit(2))
     bad_date = F.exists(items, lambda i: i["value"].isNotNull() & integer_numeral(i["date"]).isNull())
     reason = (F.when(F.col("status").isNull(), "transport")
               .when(F.col("status") != 200, "status")
               .when(F.col("body").isNull()
                     | (elements.isNull() & F.get_json_object("body", "$").isNull()), "not_json")
               .when(elements.isNull() | (F.size(elements) < 2) | items.isNull()
-                    | ~F.try_element_at(elements, F.lit(2)).startswith("["), "no_items")
+                    | ~second.startswith("["), "no_items")
               .when(bad_date, "bad_date"))
     return (parsed.withColumn("reason", reason)
             .withColumn("usable", F.col("reason").isNull())

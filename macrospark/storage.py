@@ -7,8 +7,10 @@ session has none (a local test run) is a fresh temporary folder created and set.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,14 +67,90 @@ def remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+def list_names(spark: SparkSession, path: str, folders_only: bool = False) -> list[str]:
+    """Names of what ``path`` holds (nothing if it does not exist)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() or not folders_only]
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    return list_names(spark, path, folders_only=True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that is there as a whole or not at all; an existing one is an error."""
+    folder, _, name = path.rpartition("/")
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = unfinished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(unfinished)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename(spark, unfinished.toString(), path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+@dataclass
+class Manifest:
+    """One version of a ``ManifestTable``: the folders that count, and notes kept with them."""
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
+class ManifestTable:
+    """A table whose versions share files.
+
+    Rows lie in ``files/write=<id>/<column>=<value>``, and a numbered manifest names the folders
+    that make up a version. A write adds folders, then the next manifest in one step. So a
+    stopped write changes nothing, a write costs only the folders it replaces, and readers of
+    an older version keep it. Of two writers that start from one version, the later one fails.
+    Files that no wanted version names are left to the owner of the location.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, partition: str):
+        self.spark, self.path, self.schema, self.partition = spark, path.rstrip("/"), schema, partition
+
+    def latest(self) -> Manifest:
+        """The last version; one without folders and number 0 if there is none."""
+        numbers = [int(n[2:]) for n in list_names(self.spark, self.path) if n.startswith("v=") and n[2:].isdigit()]
+        return self.version(max(numbers)) if numbers else Manifest()
+
+    def version(self, number: int) -> Manifest:
+        return Manifest(number, **json.loads(read_text(self.spark, f"{self.path}/v={number}")))
+
+    def read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        rows = (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/files")
+                .parquet(*[f"{self.path}/files/{f}" for f in folders]))
+        return rows.select(*self.schema.fieldNames())
+
+    def holding(self, manifest: Manifest, values: list) -> list[str]:
+        """The folders of a version that hold the given values of the partition column."""
+        names = {f"{self.partition}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+        return [f for f in manifest.folders if f.rpartition("/")[2] in names]
+
+    def write(self, rows: DataFrame, start: Manifest, replaced: list[str], notes: dict | None = None) -> None:
+        """Makes the version after ``start``, with ``rows`` in place of the ``replaced`` folders."""
+        folder = f"write={uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/files/{folder}"
+        rows.repartition(self.partition).write.partitionBy(self.partition).parquet(target)
+        added = [f"{folder}/{name}" for name in list_dirs(self.spark, target) if name.startswith(self.partition + "=")]
+        kept = [f for f in start.folders if f not in set(replaced)]
+        write_text(self.spark, f"{self.path}/v={start.version + 1}",
+                   json.dumps({"folders": kept + added, "notes": start.notes | (notes or {})}))
 
 
 class SnapshotTable:

@@ -68,9 +68,11 @@ def latest(df, keys):
     return df.groupby(keys, dropna=False).tail(1)
 
 
-def load_batch(folder, end=None):
+def load_batch(folder, end=None, origins=None):
     """Rows (country_key, time_key, fx, gdp, inflation) a load writes that sees the
-    responses requested up to ``end``."""
+    responses requested up to ``end``. ``origins`` takes (origin, response_id) for each
+    (country_key, time_key) and measure."""
+    traced = {}
     countries = table(folder, "countries")
     specs = table(folder, "indicator_specs")
     ovr = table(folder, "rate_overrides")
@@ -91,6 +93,7 @@ def load_batch(folder, end=None):
         if c.currency_code in override_ccy:
             for o in ovr[ovr.currency_code == c.currency_code].itertuples(index=False):
                 series.setdefault((c.country_code, int(o.year)), [None, None, None])[0] = o.fx_rate
+                traced[c.country_code, int(o.year), 0] = ("override", None)
             continue
         mine = rr[rr.country_code == c.country_code]
         if mine.empty:
@@ -105,10 +108,12 @@ def load_batch(folder, end=None):
                 vals = [float(v) for v in vals if v is not None]
                 series.setdefault((c.country_code, y), [None, None, None])[0] = (
                     sum(vals) / len(vals) if vals else None)
+                traced[c.country_code, y, 0] = ("source", int(resp.response_id))
         else:
             start = int(resp.url.rsplit("/", 1)[1].split("-")[0])
             for y in range(start, 2027):
                 series.setdefault((c.country_code, y), [None, None, None])[0] = 1.0
+                traced[c.country_code, y, 0] = ("fallback", int(resp.response_id))
     for c in countries.itertuples(index=False):
         if c.source_code is None:
             continue
@@ -117,12 +122,14 @@ def load_batch(folder, end=None):
             mine = ir[(ir.source_code == c.source_code) & (ir.indicator_code == s.indicator_code)]
             if mine.empty:
                 continue
-            ok, _, items = indicator_check(latest(mine, ["source_code"]).iloc[0])
+            resp = latest(mine, ["source_code"]).iloc[0]
+            ok, _, items = indicator_check(resp)
             if not ok:
                 continue
             for item in items:
                 if isinstance(item, dict) and item.get("value") is not None:
                     series.setdefault((c.country_code, int(item["date"])), [None, None, None])[slot] = float(item["value"])
+                    traced[c.country_code, int(item["date"]), slot] = ("source", int(resp.response_id))
 
     names = dict(zip(countries.country_code, countries.country_name))
     ckey = dict(zip(whc.country_name, whc.country_key))
@@ -133,6 +140,8 @@ def load_batch(folder, end=None):
         if name in ckey and year in tkey:
             clean = [None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in vals]
             out.append((int(ckey[name]), int(tkey[year]), *clean))
+            if origins is not None:
+                origins[out[-1][:2]] = [traced.get((code, year, slot), ("none", None)) for slot in range(3)]
     return out
 
 
@@ -154,3 +163,10 @@ def replay(folder, until=None):
         if until is None or end <= until:
             facts.update({r[:2]: r[2:] for r in load_batch(folder, end)})
     return [(*k, *v) for k, v in facts.items()]
+
+
+def lineage(folder):
+    """Rows (country_key, time_key, then origin and response_id of each measure) after a load."""
+    origins = {(int(r[0]), int(r[1])): [("stored", None)] * 3 for r in table(folder, "wh_facts").itertuples(index=False)}
+    load_batch(folder, origins=origins)
+    return [(*key, *(x for pair in pairs for x in pair)) for key, pairs in origins.items()]

@@ -4,14 +4,19 @@ are read strictly."""
 import pytest
 from pyspark.sql import functions as F
 
-from macrospark import storage
+from macrospark import schemas, storage
 from macrospark.functions.columns import fixed_point
 from macrospark.plans.warehouse import Warehouse
 from macrospark.sources.parsing import rate_json_explode
-from macrospark.sources.responses import rate_response_validation
+from macrospark.sources.responses import indicator_response_validation, rate_response_validation
 from macrospark.sources.tables import Tables
 
 
+def landed_rates(spark, bodies):
+    rows = [(i, 1, "AA", "AAA", "u", None, None, 200, b, None) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, schemas.RATE_RESPONSES)
+
+
 def stored(spark, folder):
     t = Tables(spark, folder)
     wh = Warehouse(spark, storage.new_folder(spark, "safety"))
@@ -67,9 +72,33 @@ def test_labels_round_the_exact_double(spark):
 def test_rate_documents_are_read_strictly(spark):
     # Made-up bodies: another currency's bad value, and a text that only begins like an object.
     bodies = ['{"rates":{"2024-01-02":{"AAA":2.0,"BBB":"n/a"}}}', '{"rates":{"2024-01-02":"{oops"}}']
-    rows = [(i, 1, "AA", "AAA", "u", None, None, 200, b, None) for i, b in enumerate(bodies)]
-    df = spark.createDataFrame(rows, "response_id long, run_id long, country_code string, currency_code string, "
-                                     "url string, requested_at timestamp, landed_at timestamp, status int, "
-                                     "body string, error string")
+    df = landed_rates(spark, bodies)
     assert [r.fx_rate for r in rate_json_explode(df).collect()] == [2.0]
     assert {r.response_id: r.reason for r in rate_response_validation(df).collect()} == {0: None, 1: "bad_key"}
+
+
+def test_the_last_of_repeated_names_counts(spark):
+    # Made-up bodies that name a date, a currency or the rates twice.
+    df = landed_rates(spark, [
+        '{"rates":{"2024-01-02":{"AAA":1.0},"2024-01-03":{"AAA":5.0},"2024-01-02":{"AAA":2.0}}}',
+        '{"rates":{"2024-01-02":{"AAA":1.0},"2024-01-02":{"AAA":null}}}',
+        '{"rates":{"2024-01-02":{"AAA":1.0,"BBB":7,"AAA":3.0}}}',
+        '{"rates":{"2024-01-02":{"AAA":1.0}},"rates":{"2024-01-02":{"AAA":4.0}}}'])
+    got = {(r.response_id, r.quote_date): r.fx_rate for r in rate_json_explode(df).collect()}
+    assert rate_json_explode(df).count() == len(got)
+    assert got == {(0, "2024-01-02"): 2.0, (0, "2024-01-03"): 5.0, (1, "2024-01-02"): None, (2, "2024-01-02"): 3.0,
+                   (3, "2024-01-02"): 4.0}
+
+
+def test_strings_do_not_pass_for_objects_or_lists(spark):
+    # Made-up bodies whose strings hold JSON.
+    rates = ['{"rates":{"2024-01-02":"{\\"AAA\\":1.0}"}}', '{"rates": {"2024-01-02": "\\u007b\\"AAA\\":1.0}"}}',
+             '{"rates":"{}"}', '{"note":"{","rates":{"2024-01-02":{"AAA":"1.5"}}}']
+    df = landed_rates(spark, rates)
+    assert {r.response_id: r.reason for r in rate_response_validation(df).collect()} == {
+        0: "bad_key", 1: "bad_key", 2: "no_rates", 3: None}
+    assert [r.fx_rate for r in rate_json_explode(df).collect()] == [1.5]
+    items = ['[{},"[{\\"date\\":\\"2020\\",\\"value\\":1}]"]', '["[",[{"date":"2020","value":1}]]', '[1, "\\u005b]"]']
+    df = landed_rates(spark, items).withColumnsRenamed({"country_code": "source_code", "currency_code": "indicator_code"})
+    assert {r.response_id: r.reason for r in indicator_response_validation(df).collect()} == {
+        0: "no_items", 1: None, 2: "no_items"}
