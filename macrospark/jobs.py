@@ -15,7 +15,7 @@ from macrospark.operators.reshape import pivot_wide as _pivot_wide
 from macrospark.plans import load, reports, sinks, warehouse
 from macrospark.plans.cache import ReportCache
 from macrospark.plans.warehouse import star_join as _star_join
-from macrospark.sources import parsing, requests, responses
+from macrospark.sources import fetch, parsing, requests, responses
 from macrospark.sources.tables import Tables
 
 
@@ -160,6 +160,15 @@ def source_requests(spark: SparkSession, folder: str, start_year: int = schemas.
                                     series.override_cleanup(t.rate_overrides), start_year)
 
 
+def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every source request, asked for once for each URL and landed.
+    ``source_answers`` holds what the sources answer."""
+    wanted = source_requests(spark, folder)
+    answers = fetch.land_answers(wanted, fetch.recorded_source(Tables(spark, folder).source_answers),
+                                 storage.new_folder(spark, "answers"))
+    return wanted.join(answers, "url").select(*wanted.columns, *fetch.ANSWERS.fieldNames()[1:])
+
+
 def response_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed rate response exactly once."""
     return responses.distinct_responses(Tables(spark, folder).rate_responses)
@@ -437,6 +446,19 @@ def etl_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.etl_load(wh, _inputs(spark, folder))
 
 
+def fetch_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after one run from source requests to stored facts, with
+    ``source_answers`` for the answers of the sources."""
+    t = Tables(spark, folder)
+    return load.fetch_and_load(_restored(spark, folder, "fetched"), t.countries, t.indicator_specs, t.rate_overrides,
+                               fetch.recorded_source(t.source_answers), storage.new_folder(spark, "run"))
+
+
+def onboard_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and facts of registry entities that the stored dimension lacks."""
+    return load.onboard_entities(_restored(spark, folder, "onboard"), _inputs(spark, folder))
+
+
 def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Which response, override or fallback gave each measure of the facts after a load."""
     wh = _restored(spark, folder, "lineage")

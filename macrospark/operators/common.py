@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from macrospark import storage
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,3 +49,22 @@ def ensure_labels(df: DataFrame, label_col: str, count_col: str, labels: Sequenc
     return (df.select(label_col, F.col(count_col).cast("long").alias(count_col))
             .unionByName(zeros)
             .groupBy(label_col).agg(F.sum(count_col).alias(count_col)))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
+    """``df`` with consecutive numbers from ``start`` in the given order, which must be total.
+
+    Rows are sorted in ranges and written with their place in the range. What the ranges
+    before it hold then gives each range its first number, so no task sees all rows.
+    """
+    spark, bits = df.sparkSession, 33  # monotonically_increasing_id keeps the place in that many bits
+    path = storage.new_folder(spark, "numbered")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_id", F.monotonically_increasing_id()).write.parquet(path))
+    rows = (spark.read.schema(T.StructType([*df.schema.fields, T.StructField("_id", T.LongType())])).parquet(path)
+            .withColumn("_range", F.shiftright("_id", bits)))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    firsts = (rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+    return rows.join(firsts, "_range").select(
+        *df.columns, (F.col("_first") + F.col("_id").bitwiseAND(F.lit((1 << bits) - 1)) + start).alias(name))

@@ -7,7 +7,7 @@ aligned by (country, year), keyed against the stored dimensions and upserted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from macrospark import schemas, storage
 from macrospark.operators.history import previous_response, response_values
 from macrospark.operators.series import (
     align_series, override_cleanup, response_rates, series_override, traced_indicator_series, traced_rate_series)
-from macrospark.plans.warehouse import Warehouse, resolve_keys, upsert
+from macrospark.plans.warehouse import Warehouse, entity_dimension, resolve_keys, upsert
+from macrospark.sources.fetch import Source, land_responses
 from macrospark.sources.responses import (
     chosen, distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
 
@@ -80,6 +81,33 @@ def etl_load(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
     return warehouse.upsert_facts(load_batch(inputs, warehouse.countries(), warehouse.years(), traced=True))
 
 
+def fetch_and_load(warehouse: Warehouse, countries: DataFrame, indicator_specs: DataFrame, rate_overrides: DataFrame,
+                   source: Source, location: str, run_id: int = 1) -> DataFrame:
+    """One run from requests to stored facts: asks ``source`` for everything, lands the answers
+    under ``location`` and loads them. Run again after a stop, it asks only for what is missing."""
+    rates, indicators = land_responses(countries, indicator_specs, override_cleanup(rate_overrides), source, location, run_id)
+    return etl_load(warehouse, LoadInputs(countries, indicator_specs, rate_overrides, rates, indicators))
+
+
+def onboard_entities(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
+    """Gives registry entities that the stored dimension does not name the next keys, and
+    loads their facts: (country_key, country_name, time_key and the measures) of each.
+
+    Stored keys and facts stay. Keys start above those of all facts, so that no fact without
+    an entity becomes theirs. Entities are stored before their facts: were it stopped in
+    between, the next load would bring the facts.
+    """
+    stored, facts = warehouse.countries(), warehouse.facts()
+    names = stored.select(F.col("country_name").alias("_stored"))
+    new = inputs.countries.join(names, F.col("country_name").eqNullSafe(F.col("_stored")), "left_anti")
+    last = stored.select("country_key").unionByName(facts.select("country_key")).agg(F.max("country_key")).first()[0]
+    keyed = entity_dimension(new, schemas.COUNTRY_KEY_START if last is None else last + 1)
+    warehouse.add_countries(keyed)
+    batch = load_batch(replace(inputs, countries=new), keyed, warehouse.years(), traced=True)
+    added = warehouse.upsert_facts(batch).join(keyed.select(F.col("country_key").cast("long"), "country_name"), "country_key")
+    return added.select("country_key", "country_name", "time_key", *schemas.MEASURES)
+
+
 def run_ends(rate_responses: DataFrame, indicator_responses: DataFrame) -> DataFrame:
     """(run_id, end): each run's greatest requested_at over both sources."""
     both = (rate_responses.select("run_id", "requested_at")

@@ -14,22 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrospark import schemas, storage
-from macrospark.operators.common import latest_per_key, unique_lookup
+from macrospark.operators.common import latest_per_key, numbered, unique_lookup
 
 
 # ---------------------------------------------------------------- dimensions
 
 def entity_dimension(countries: DataFrame, start: int = schemas.COUNTRY_KEY_START) -> DataFrame:
     """Consecutive keys from ``start`` in registry order (ascending ordinal),
-    without gaps even where ordinals have them.
-
-    The ranking window has no partition key, so it runs in one task: right for
-    a registry of countries. The key is a position, so it needs a total order.
-    """
-    w = Window.orderBy(F.col("ordinal").asc_nulls_last(), F.col("country_code"))
-    return countries.select(
-        (F.row_number().over(w) + (start - 1)).cast("int").alias("country_key"),
-        "country_name", "currency_code", F.col("region_name").alias("region"))
+    without gaps even where ordinals have them."""
+    keyed = numbered(countries, [F.col("ordinal").asc_nulls_last(), F.col("country_code").asc()], "country_key", start)
+    return keyed.select(F.col("country_key").cast("int"), "country_name", "currency_code",
+                        F.col("region_name").alias("region"))
 
 
 def generated_years(spark: SparkSession, first: int = schemas.DEFAULT_START_YEAR,
@@ -205,6 +200,11 @@ class Warehouse:
         self._changed()
         return True
 
+    def add_countries(self, countries: DataFrame) -> None:
+        """Appends entities, whose keys must be new, to the country dimension."""
+        self._write(self.COUNTRIES, countries, mode="append")
+        self._changed()
+
     def upsert_facts(self, batch: DataFrame, order_by: str | None = None) -> DataFrame:
         """Replaces or adds the facts of ``batch``, which may have the columns of
         ``schemas.LINEAGE`` too, and returns all facts."""

@@ -1,31 +1,37 @@
-"""Fetch source requests over HTTP on executors.
-
-Requests are spread over ``partitions`` tasks with ``mapInPandas``; each task
-issues its requests one by one (a 10 s timeout, no retry) so the partition
-count bounds the load on the sources. Every request yields one landed row:
-status, body and error (the transport exception's text) — never an exception
-that would fail the task. Land the result as Parquet before parsing it: Spark
-may evaluate a plan more than once, and requests must not repeat.
+"""Ask the sources and keep what they answer.
+
+A source is a function that takes a table of different URLs and returns one answer for each:
+``http_source`` sends requests from executors, ``recorded_source`` answers from a table of
+earlier answers. ``land_answers`` asks for every URL once and keeps the answers in a folder, so
+a run that was stopped goes on with the URLs that have none yet. Everything later reads the
+landed answers: Spark may evaluate a plan more than once, and requests must not repeat.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macrospark import schemas, storage
+from macrospark.operators.common import numbered
+from macrospark.sources.requests import indicator_requests, rate_requests
+
 Transport = Callable[[str, float], tuple[int | None, str | None, str | None]]
+Source = Callable[[DataFrame], DataFrame]
 
-FETCHED = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("country_code", T.StringType()),
-    T.StructField("subject", T.StringType()), T.StructField("measure", T.StringType()),
+ANSWERS = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("requested_at", T.TimestampType()),
     T.StructField("landed_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
 ])
+#: URLs asked for between two writes of answers.
+WAVE = 10_000
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
@@ -43,26 +49,70 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | No
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch(requests: DataFrame, transport: Transport = http_get, timeout: float = 10.0,
-          partitions: int = 8) -> DataFrame:
-    """One landed row per request: request columns plus timestamps, status,
-    body and error."""
+def http_source(transport: Transport = http_get, timeout: float = 10.0, tasks: int = 8) -> Source:
+    """Sends requests from ``tasks`` tasks, each one by one and without retries, so their number
+    bounds the load on the sources. A failed request is an answer with its error."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for url in batch["url"]:
                 requested = dt.datetime.now(dt.timezone.utc)
                 try:
-                    status, body, error = transport(row.url, timeout)
+                    status, body, error = transport(url, timeout)
                 except Exception as e:
                     status, body, error = None, None, f"{type(e).__name__}: {e}"
-                landed = dt.datetime.now(dt.timezone.utc)
-                out.append((row.kind, row.country_code, row.subject, row.measure, row.url,
-                            requested, landed, status, body, error))
-            frame = pd.DataFrame(out, columns=FETCHED.fieldNames())
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
-
-    cols = ["kind", "country_code", "subject", "measure", "url"]
-    return requests.select(*cols).repartition(partitions).mapInPandas(run, FETCHED)
+                answer = pd.DataFrame([(url, requested, dt.datetime.now(dt.timezone.utc), status, body, error)],
+                                      columns=ANSWERS.fieldNames())
+                yield answer.astype({"status": "Int32"})
+
+    return lambda urls: urls.select("url").repartition(tasks).mapInPandas(ask, ANSWERS)
+
+
+def recorded_source(answers: DataFrame) -> Source:
+    """Answers from a table ``(url, status, body, error)`` with one row for each URL; for
+    any other URL the transport fails."""
+    known = answers.select("url", "status", "body", "error", F.lit(True).alias("_known"))
+    return lambda urls: urls.select("url").join(known, "url", "left").select(
+        "url", F.current_timestamp().alias("requested_at"), F.current_timestamp().alias("landed_at"), "status", "body",
+        F.when(F.col("_known"), F.col("error")).otherwise(F.lit("ConnectionError: no recorded answer")).alias("error"))
+
+
+def land_answers(requests: DataFrame, source: Source, path: str, wave: int = WAVE) -> DataFrame:
+    """One answer for each different ``url`` of the requests, kept in the folder ``path``.
+
+    URLs that have an answer there are not asked for again. Answers are written after every
+    ``wave`` URLs; only a task or a run lost in between repeats the requests it had sent.
+    """
+    spark = requests.sparkSession
+    landed = lambda: spark.read.schema(ANSWERS).parquet(path)
+    missing = requests.select("url").distinct()
+    if storage.has_data(spark, path):
+        missing = missing.join(landed().select("url"), "url", "left_anti")
+    waves = -(-missing.count() // wave)
+    for i in range(waves):
+        source(missing.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == i)).write.mode("append").parquet(path)
+    return landed() if storage.has_data(spark, path) else spark.createDataFrame([], ANSWERS)
+
+
+def land_responses(countries: DataFrame, indicator_specs: DataFrame, override_currencies: DataFrame, source: Source,
+                   location: str, run_id: int, start_year: int = schemas.DEFAULT_START_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Makes all requests of a run and lands the answers under ``location``, in the form of the
+    rate and the indicator response tables. A location belongs to one run: called again with
+    it, this returns what has landed."""
+    spark = countries.sparkSession
+    rates = rate_requests(countries, override_currencies, start_year)
+    indicators = indicator_requests(countries, indicator_specs, start_year).drop("country_code", "measure").distinct()
+    answers = land_answers(rates.select("url").unionByName(indicators.select("url")), source, f"{location}/answers")
+
+    def land(name: str, requests: DataFrame, schema: T.StructType) -> DataFrame:
+        path = f"{location}/{name}"
+        if not storage.has_data(spark, path):
+            rows = numbered(requests.join(answers, "url").withColumn("run_id", F.lit(run_id).cast("long")),
+                            [F.col(c).asc() for c in requests.columns], "response_id", 1)
+            unfinished = f"{location}/_{name}-{uuid.uuid4().hex}"
+            rows.select(*schema.fieldNames()).write.parquet(unfinished)
+            storage.rename(spark, unfinished, path)
+        return spark.read.schema(schema).parquet(path)
+
+    return (land("rate_responses", rates, schemas.RATE_RESPONSES),
+            land("indicator_responses", indicators, schemas.INDICATOR_RESPONSES))

@@ -9,27 +9,37 @@ from macrospark import schemas
 from macrospark.sources.responses import entity_indicator_pairs
 
 
+def rate_requests(countries: DataFrame, override_currencies: DataFrame,
+                  start_year: int = schemas.DEFAULT_START_YEAR) -> DataFrame:
+    """(country_code, currency_code, url): one request per entity with a currency that has no
+    overrides. The base currency is requested like any other."""
+    pre, post = schemas.RATE_URL.replace("{start}", str(int(start_year))).split("{currency}")
+    return (countries.where(F.col("currency_code").isNotNull())
+            .join(override_currencies.select("currency_code").distinct(), "currency_code", "left_anti")
+            .select("country_code", "currency_code", F.concat(F.lit(pre), "currency_code", F.lit(post)).alias("url")))
+
+
+def indicator_requests(countries: DataFrame, indicator_specs: DataFrame,
+                       start_year: int = schemas.DEFAULT_START_YEAR) -> DataFrame:
+    """(country_code, source_code, indicator_code, measure, url): one request per entity with
+    a source code and indicator."""
+    head, rest = schemas.INDICATOR_URL.replace("{start}", str(int(start_year))).split("{source}")
+    middle, tail = rest.split("{indicator}")
+    return entity_indicator_pairs(countries, indicator_specs).select(
+        "country_code", "source_code", "indicator_code", "measure",
+        F.concat(F.lit(head), "source_code", F.lit(middle), "indicator_code", F.lit(tail)).alias("url"))
+
+
 def source_requests(countries: DataFrame, indicator_specs: DataFrame, override_currencies: DataFrame,
                     start_year: int = schemas.DEFAULT_START_YEAR) -> DataFrame:
-    """One rate request per entity with a currency that has no overrides, and
-    one indicator request per entity with a source code and indicator.
+    """All requests of a run as (kind, country_code, subject, measure, url).
 
-    Entities sharing a currency each get their own request; the base currency
-    is requested like any other. ``override_currencies`` holds cleaned codes.
+    Entities sharing a currency each get their own request. ``override_currencies``
+    holds cleaned codes.
     """
-    rate_url = schemas.RATE_URL.replace("{start}", str(int(start_year)))
-    pre, post = rate_url.split("{currency}")
-    rates = (countries.where(F.col("currency_code").isNotNull())
-             .join(override_currencies.select("currency_code").distinct(), "currency_code", "left_anti")
-             .select(F.lit("rate").alias("kind"), "country_code",
-                     F.col("currency_code").alias("subject"), F.lit("fx_rate").alias("measure"),
-                     F.concat(F.lit(pre), F.col("currency_code"), F.lit(post)).alias("url")))
-    ind_url = schemas.INDICATOR_URL.replace("{start}", str(int(start_year)))
-    head, rest = ind_url.split("{source}")
-    middle, tail = rest.split("{indicator}")
-    inds = (entity_indicator_pairs(countries, indicator_specs)
-            .select(F.lit("indicator").alias("kind"), "country_code",
-                    F.col("source_code").alias("subject"), "measure",
-                    F.concat(F.lit(head), F.col("source_code"), F.lit(middle),
-                             F.col("indicator_code"), F.lit(tail)).alias("url")))
-    return rates.unionByName(inds)
+    rates = rate_requests(countries, override_currencies, start_year).select(
+        F.lit("rate").alias("kind"), "country_code", F.col("currency_code").alias("subject"),
+        F.lit("fx_rate").alias("measure"), "url")
+    indicators = indicator_requests(countries, indicator_specs, start_year).select(
+        F.lit("indicator").alias("kind"), "country_code", F.col("source_code").alias("subject"), "measure", "url")
+    return rates.unionByName(indicators)

@@ -68,7 +68,7 @@ def latest(df, keys):
     return df.groupby(keys, dropna=False).tail(1)
 
 
-def load_batch(folder, end=None, origins=None):
+def load_batch(folder, end=None, origins=None, landed=None):
     """Rows (country_key, time_key, fx, gdp, inflation) a load writes that sees the
     responses requested up to ``end``. ``origins`` takes (origin, response_id) for each
     (country_key, time_key) and measure."""
@@ -78,6 +78,8 @@ def load_batch(folder, end=None, origins=None):
     ovr = table(folder, "rate_overrides")
     rr = table(folder, "rate_responses").drop_duplicates("response_id")
     ir = table(folder, "indicator_responses").drop_duplicates("response_id")
+    if landed is not None:
+        rr, ir = landed
     if end is not None:
         rr, ir = rr[rr.requested_at <= end], ir[ir.requested_at <= end]
     whc = table(folder, "wh_countries")
@@ -145,8 +147,30 @@ def load_batch(folder, end=None, origins=None):
     return out
 
 
-def etl_load(folder):
-    batch = load_batch(folder)
+def fetched(folder):
+    """Response tables as one run lands them that gets the answers of ``source_answers``."""
+    answers = {a.url: a for a in table(folder, "source_answers").itertuples(index=False)}
+    specs, rates, indicators = table(folder, "indicator_specs"), [], []
+
+    def land(rows, url, **columns):
+        a = answers.get(url)
+        rows.append({**columns, "response_id": len(rows), "url": url, "requested_at": 0,
+                     "status": a and a.status, "body": a and a.body})
+
+    for c in table(folder, "countries").itertuples(index=False):
+        if c.currency_code is not None:
+            land(rates, f"https://fxq.example.invalid/2020-01-01..2026-12-31?from=USD&to={c.currency_code}",
+                 country_code=c.country_code, currency_code=c.currency_code)
+        for s in specs.itertuples(index=False):
+            if c.source_code is not None:
+                land(indicators, f"https://devdata.example.invalid/v2/country/{c.source_code}/indicator/{s.indicator_code}"
+                                 "?date=2020:2026&format=json&per_page=1000",
+                     source_code=c.source_code, indicator_code=s.indicator_code)
+    return pd.DataFrame(rates), pd.DataFrame(indicators)
+
+
+def etl_load(folder, landed=None):
+    batch = load_batch(folder, landed=landed)
     keys = {(r[0], r[1]) for r in batch}
     facts = table(folder, "wh_facts")
     kept = [tuple(None if pd.isna(v) else v for v in r) for r in facts.itertuples(index=False)
