@@ -474,6 +474,12 @@ def replay_run_history(spark: SparkSession, folder: str, location: str | None =
                                    location)
 
 
+def fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each fact has held over all landed runs, and from when to when."""
+    t = Tables(spark, folder)
+    return load.fact_history(_inputs(spark, folder), t.wh_countries, t.wh_years, t.wh_facts)
+
+
 def report_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The report materialised once for the views that read it."""
     t = Tables(spark, folder)

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrospark import schemas, storage
+from macrospark.functions.columns import nan_to_null
+from macrospark.operators.common import latest_per_key, unique_lookup
 from macrospark.operators.history import previous_response, response_values
 from macrospark.operators.series import (
     align_series, override_cleanup, response_rates, series_override, traced_indicator_series, traced_rate_series)
 from macrospark.plans.warehouse import Warehouse, entity_dimension, resolve_keys, upsert
 from macrospark.sources.fetch import Source, land_responses
 from macrospark.sources.responses import (
-    chosen, distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
+    RESPONSE_ORDER, chosen, distinct_responses, quarantine, with_indicator_checks, with_rate_checks)
 
 
 @dataclass
@@ -188,3 +190,91 @@ def replay_run_history(spark: SparkSession, inputs: LoadInputs, dim_countries: D
     result = table.write(upsert(facts, resolve_keys(aligned, dim_countries, dim_time)), last.version)
     storage.remove(spark, path)
     return result
+
+
+def first_runs(responses: DataFrame, ends: DataFrame) -> DataFrame:
+    """``responses`` with ``end``, the first run end at which a load could see them.
+
+    The next end is looked for within the day of the request, else it is the first of the
+    next day that has any, so no task holds all responses. Only metadata is read.
+    """
+    points = (responses.withColumn("_at", F.col("requested_at")).withColumn("end", F.lit(None).cast("timestamp"))
+              .unionByName(ends.select("end", F.col("end").alias("_at")), allowMissingColumns=True)
+              .withColumn("_day", F.to_date("_at")))
+    later = Window.orderBy("_day").rowsBetween(1, Window.unboundedFollowing)  # a row for each day
+    following = (points.groupBy("_day").agg(F.min("end").alias("_end"))
+                 .select("_day", F.min("_end").over(later).alias("_following")))
+    within = Window.partitionBy("_day").orderBy("_at", F.col("end").asc_nulls_first()).rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    return (points.withColumn("_within", F.min("end").over(within)).where("response_id is not null")
+            .join(following, "_day").select(*responses.columns, F.coalesce("_within", "_following").alias("end")))
+
+
+def applied_responses(responses: DataFrame, subject: list[str], ends: DataFrame) -> DataFrame:
+    """(response_id, since, until): the loads from the run end ``since`` on, up to but without
+    ``until``, used the response for its ``subject``. Others were replaced before any load."""
+    meta = responses.select("response_id", "requested_at", *subject).distinct()
+    used = latest_per_key(first_runs(meta, ends), [*subject, "end"], RESPONSE_ORDER)
+    replaced = (previous_response(used, subject).where("previous_response_id is not null")
+                .select(F.col("previous_response_id").alias("response_id"), F.col("end").alias("until")))
+    return used.select("response_id", F.col("end").alias("since")).join(replaced, "response_id", "left")
+
+
+def fact_history(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame, stored_facts: DataFrame,
+                 tolerance: float = 1e-9) -> DataFrame:
+    """(country_key, time_key, run_id, valid_from, valid_to, then the measures): every value that
+    each fact has held, if one load had followed each landed run.
+
+    No load is repeated. Each response gives its values from the first load that used it to the
+    first that did not, so a fact can only change at these loads, and only those are compared. A
+    load that wrote the same figures, but for ``tolerance`` of the larger, starts no version.
+    Stored facts are first versions, without run and start; of runs with one end the first counts.
+    """
+    runs = run_ends(inputs.rate_responses, inputs.indicator_responses).groupBy("end").agg(F.min("run_id").alias("run_id"))
+    ends = runs.select("end").where("end is not null")
+    overrides = override_cleanup(inputs.rate_overrides)
+    fetched = inputs.countries.join(overrides, "currency_code", "left_anti").select("country_code")
+    rate_spans = applied_responses(inputs.rate_responses.join(fetched, "country_code", "left_semi"), ["country_code"], ends)
+    item_spans = applied_responses(inputs.indicator_responses, ["source_code", "indicator_code"], ends)
+    columns = ["country_code", "year", "measure", "value", "since", "until"]
+    fixed = series_override(inputs.countries, overrides).select(
+        "country_code", "year", F.lit("fx_rate").alias("measure"), F.col("fx_rate").alias("value"),
+        F.lit(ends.agg(F.min("end")).first()[0]).cast("timestamp").alias("since"),
+        F.lit(None).cast("timestamp").alias("until"))
+    rates = response_rates(with_rate_checks(chosen(inputs.rate_responses, rate_spans))).join(rate_spans, "response_id")
+    items = (response_values(with_indicator_checks(chosen(inputs.indicator_responses, item_spans)), inputs.indicator_specs)
+             .join(item_spans, "response_id").join(inputs.countries.select("country_code", "source_code"), "source_code"))
+    values = (fixed.unionByName(rates.select("*", F.lit("fx_rate").alias("measure"), F.col("fx_rate").alias("value"))
+                                .select(*columns)).unionByName(items.select(*columns)))
+
+    # What becomes of a measure at a load: a value, or none. A value wins where one response follows another.
+    state = lambda held, value: F.struct(F.lit(held).alias("held"), value.alias("value"))
+    changes = values.select("country_code", "year", "measure", F.explode(F.array(
+        F.struct(F.col("since").alias("end"), state(True, nan_to_null("value")).alias("state")),
+        F.struct(F.col("until").alias("end"), state(False, F.lit(None).cast("double")).alias("state")))).alias("c"))
+    names = {"fx_rate": "fx_rate", "gdp": "gdp_growth_pct", "inflation": "inflation_rate_pct"}
+    at_loads = (changes.where("c.end is not null")
+                .join(unique_lookup(inputs.countries, "country_code", "country_name", "country_code"), "country_code")
+                .join(unique_lookup(dim_countries, "country_name", "country_key", "country_name"), "country_name")
+                .join(unique_lookup(dim_time, "year", "time_key", "year"), "year")
+                .groupBy("country_key", "time_key", F.col("c.end").alias("end"))
+                .agg(*[F.max(F.when(F.col("measure") == m, F.col("c.state"))).alias(name) for m, name in names.items()]))
+    key = Window.partitionBy("country_key", "time_key").orderBy(F.col("end").asc_nulls_first())
+    so_far = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    batches = (at_loads.select("country_key", "time_key", "end", *[F.last(m, ignorenulls=True).over(so_far).alias(m)
+                                                                  for m in schemas.MEASURES])
+               .where(" or ".join(f"{m}.held" for m in schemas.MEASURES))
+               .select("country_key", "time_key", "end", *[F.col(f"{m}.value").alias(m) for m in schemas.MEASURES]))
+    stored = stored_facts.select(*schemas.FACT_KEYS, F.lit(None).cast("timestamp").alias("end"), *schemas.MEASURES)
+
+    def differs(measure: str) -> Column:
+        new, old = nan_to_null(measure), nan_to_null(F.lag(measure).over(key))
+        return F.coalesce((new != old) & (F.abs(new - old) > tolerance * F.greatest(F.abs(new), F.abs(old))),
+                          new.isNull() != old.isNull())
+
+    first = F.row_number().over(key) == 1
+    starts = (stored.unionByName(batches)
+              .withColumn("_new", first | differs("fx_rate") | differs("gdp_growth_pct") | differs("inflation_rate_pct"))
+              .where("_new"))
+    return (starts.withColumn("valid_to", F.lead("end").over(key)).join(runs, "end", "left")
+            .select(*schemas.FACT_KEYS, "run_id", F.col("end").alias("valid_from"), "valid_to", *schemas.MEASURES))

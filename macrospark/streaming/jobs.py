@@ -69,50 +69,87 @@ def status_class(status) -> F.Column:
             .otherwise(F.concat((s / 100).cast("int").cast("string"), F.lit("xx"))))
 
 
-def status_window_counts(rate_stream: DataFrame, indicator_stream: DataFrame,
-                         lateness_seconds: int = 3600, window: str = "1 hour") -> DataFrame:
+STATUS_WINDOWS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("source", T.StringType()),
+    T.StructField("status_class", T.StringType()), T.StructField("responses", T.LongType()),
+])
+WINDOW_KEYS = STATUS_WINDOWS.fieldNames()[:3]
+LANDED_TO = T.StructType([T.StructField("source", T.StringType()), T.StructField("landed_to", T.TimestampType())])
+
+
+class StatusWindows:
     """Responses per tumbling hour of requested_at, source and status class.
 
-    A response counts only if it landed within ``lateness_seconds`` of its
-    request. The watermark trails requested_at by the same allowance, so a
-    response that qualifies is never behind it when it lands in order, and
-    windows and dedup state are dropped once no qualifying row can reach them.
-    """
-    delay = f"{lateness_seconds} seconds"
+    A response counts if it landed within ``lateness_seconds`` of its request. A window is
+    emitted when it closes: once a response of its source has landed that long after its end.
+    Which rows count does not depend on the order in which they arrive, as a watermark would
+    make it, so a row may still come for a closed window, which is then emitted anew.
 
-    def prepare(df, source):
-        lag = F.unix_micros("landed_at") - F.unix_micros("requested_at")
-        return (df.where(lag <= lateness_seconds * 1_000_000)
-                .withWatermark("requested_at", delay)
-                .dropDuplicates(["response_id", "requested_at"])
-                .select(F.lit(source).alias("source"), "requested_at", status_class("status").alias("status_class")))
-    both = prepare(rate_stream, "rate").unionByName(prepare(indicator_stream, "indicator"))
-    return (both.groupBy(F.window("requested_at", window).alias("w"), "source", "status_class")
-            .agg(F.count(F.lit(1)).alias("responses"))
-            .select(F.col("w.start").alias("window_start"), "source", "status_class", "responses"))
+    Under ``output`` lie the open windows, how far each source has landed, and all emissions;
+    the last one of a window counts. Each is written under the number of its micro-batch, so
+    one that is run again after a stop replaces what it wrote.
+    """
 
+    def __init__(self, spark: SparkSession, output: str, lateness_seconds: int = 3600, window_seconds: int = 3600):
+        self.lateness, self.window = lateness_seconds, window_seconds
+        self.open = storage.SnapshotTable(spark, f"{output}/open", STATUS_WINDOWS)
+        self.landed = storage.SnapshotTable(spark, f"{output}/landed", LANDED_TO)
+        self.arrived = storage.SnapshotTable(spark, f"{output}/arrived", T.StructType([*STATUS_WINDOWS, LANDED_TO["landed_to"]]))
+        self.emitted = storage.SnapshotTable(spark, f"{output}/emitted", STATUS_WINDOWS)
 
-STATUS_WINDOWS = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("source", T.StringType()),
-    T.StructField("status_class", T.StringType()), T.StructField("responses", T.LongType()),
-])
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Counts a micro-batch of ``landing_rows``."""
+        lag = F.unix_micros("landed_at") - F.unix_micros("requested_at")
+        counted = (lag <= self.lateness * 1_000_000).cast("long")
+        rows = self.arrived.write(
+            batch.groupBy(F.window("requested_at", f"{self.window} seconds")["start"].alias("window_start"), "source",
+                          status_class("status").alias("status_class"))
+            .agg(F.coalesce(F.sum(counted), F.lit(0)).alias("responses"), F.max("landed_at").alias("landed_to")), number)
+        landed = rows.select("source", "landed_to")
+        before = self.landed.read_before(number)
+        landed = self.landed.write((landed if before is None else landed.unionByName(before))
+                                   .groupBy("source").agg(F.max("landed_to").alias("landed_to")), number)
+
+        new = rows.where("responses > 0").select(*STATUS_WINDOWS.fieldNames())
+        still_open = self.open.read_before(number)
+        still_open = new.limit(0) if still_open is None else still_open
+        corrected = (self.last_emissions(2 * number).join(new.select(*WINDOW_KEYS), WINDOW_KEYS, "left_semi")
+                     .join(still_open.select(*WINDOW_KEYS), WINDOW_KEYS, "left_anti"))
+        counts = (still_open.unionByName(corrected).unionByName(new)
+                  .groupBy(*WINDOW_KEYS).agg(F.sum("responses").alias("responses")).join(landed, "source"))
+        closed = F.unix_seconds("window_start") + self.window + self.lateness <= F.unix_seconds("landed_to")
+        self.emit(counts.where(closed), 2 * number)
+        self.open.write(counts.where(~F.coalesce(closed, F.lit(False))), number)
+
+    def emit(self, counts: DataFrame, number: int) -> None:
+        """Writes windows out, if there are any."""
+        if not counts.isEmpty():
+            self.emitted.write(counts, number)
+
+    def last_emissions(self, before: int | None = None) -> DataFrame:
+        """The last emission of each window, of those numbered lower than ``before``."""
+        versions = [v for v in self.emitted.versions() if before is None or v < before]
+        if not versions:
+            return self.emitted.spark.createDataFrame([], STATUS_WINDOWS)
+        rows = (self.emitted.spark.read.schema(STATUS_WINDOWS).option("basePath", self.emitted.path)
+                .parquet(*[f"{self.emitted.path}/v={v}" for v in versions]))
+        return latest_per_key(rows, WINDOW_KEYS, ["v"]).select(*STATUS_WINDOWS.fieldNames())
+
+    def finish(self) -> DataFrame:
+        """Emits the windows still open, as no more input comes, and returns all windows. Should
+        the stream go on after all, later emissions replace these."""
+        last = self.open.latest_version()
+        if last is not None:
+            self.emit(self.open.read(last), 2 * last + 1)
+        return self.last_emissions()
 
 
 def start_status_windows(rate_stream: DataFrame, indicator_stream: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Upsert changed window counts per micro-batch into a snapshot table;
-    a window stops changing (and leaves the state) once the watermark passes it."""
-    spark = rate_stream.sparkSession
-    table = storage.SnapshotTable(spark, output, STATUS_WINDOWS)
-    keys = ["window_start", "source", "status_class"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.read_before(batch_id)
-        merged = batch if current is None else upsert(current, batch, keys)
-        table.write(merged, batch_id)
-
-    writer = (status_window_counts(rate_stream, indicator_stream).writeStream
-              .outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply))
+    """Emits ``StatusWindows`` as responses land; a repeated response counts once."""
+    windows = StatusWindows(rate_stream.sparkSession, output)
+    writer = (landing_rows(rate_stream, indicator_stream).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(windows.add))
     return _run(writer, available_now)
 
 

@@ -194,3 +194,19 @@ def lineage(folder):
     origins = {(int(r[0]), int(r[1])): [("stored", None)] * 3 for r in table(folder, "wh_facts").itertuples(index=False)}
     load_batch(folder, origins=origins)
     return [(*key, *(x for pair in pairs for x in pair)) for key, pairs in origins.items()]
+
+
+def history(folder):
+    """Rows (country_key, time_key, run_id, valid_from, valid_to, then the measures): each
+    value a fact has held, from one load after the other."""
+    both = pd.concat([table(folder, n)[["run_id", "requested_at"]] for n in ("rate_responses", "indicator_responses")])
+    versions = {(int(r[0]), int(r[1])): [(None, None, tuple(None if pd.isna(v) else v for v in r[2:]))]
+                for r in table(folder, "wh_facts").itertuples(index=False)}
+    same = lambda a, b: a == b or None not in (a, b) and abs(a - b) <= 1e-9 * max(abs(a), abs(b))
+    for end, run in sorted((end, run) for run, end in both.groupby("run_id").requested_at.max().items()):
+        for row in load_batch(folder, end):
+            held = versions.setdefault(row[:2], [])
+            if not held or not all(map(same, held[-1][2], row[2:])):
+                held.append((int(run), end, row[2:]))
+    return [(*key, run, start, held[i + 1][1] if i + 1 < len(held) else None, *values)
+            for key, held in versions.items() for i, (run, start, values) in enumerate(held)]

@@ -46,3 +46,10 @@ def test_replay_goes_on_where_it_stopped(spark, sf001):
     load.replay_run_history(spark, first, t.wh_countries, t.wh_years, t.wh_facts, location)
     actual = [tuple(r) for r in jobs.replay_run_history(spark, sf001, location).collect()]
     assert_same_rows(actual, brute_force.replay(sf001))
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_history_matches_one_load_after_the_other(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    actual = [tuple(r) for r in jobs.fact_history(spark, folder).collect()]
+    assert_same_rows(actual, brute_force.history(folder))
