@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +42,28 @@ def fixed_point(c, decimals: int, missing: str = "nan") -> Column:
     rounded correctly from the exact binary value.
 
     NULL and NaN give ``missing``; infinities print as ``inf``/``-inf``. Spark's own
-    formats round the shortest decimal form of a double, which is wrong where that
-    lies just between two results, so this is an Arrow function.
+    formats round the shortest decimal form of a double, which is wrong where that lies
+    just between two results. Here the fraction is multiplied together with its rounding
+    error, which tells on which side it lies. Digits of 2**63 and more are the shortest.
     """
-    def label(values: pa.Array) -> pa.Array:
-        return pa.array([missing if v is None or v != v else f"{v:.{decimals}f}" for v in values.to_pylist()], pa.string())
-
-    return F.arrow_udf(label, "string")(col_(c).cast("double"))
+    value, scale = col_(c).cast("double"), float(10**decimals)
+    size = F.abs(value)
+    whole = F.when(size < 2.0**52, F.floor(size).cast("double")).otherwise(size)
+    rest = size - whole
+    product = rest * scale
+    # Both halves of the fraction have so few bits that their products are exact.
+    high = rest * 134217729.0 - (rest * 134217729.0 - rest)
+    error = (high * scale - product) + (rest - high) * scale
+    steps = F.floor(product)
+    over = product - steps
+    tie_up = (over == 0.5) & ((error > 0) | ((error == 0) & (steps % 2 == 1)))
+    steps = steps + F.when((over > 0.5) | tie_up, 1).otherwise(0)
+    carry = F.when(steps == int(scale), 1).otherwise(0)
+    digits = F.coalesce((whole + carry).try_cast("decimal(38, 0)").cast("string"), size.cast("string"))
+    number = F.concat(digits, F.lit("."), F.lpad((steps % int(scale)).cast("string"), decimals, "0"))
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    return (F.when(value.isNull() | F.isnan(value), missing)
+            .otherwise(F.concat(sign, F.when(size == float("inf"), "inf").otherwise(number))))
 
 
 def utc_date(ts) -> Column:

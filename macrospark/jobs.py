@@ -13,7 +13,7 @@ from macrospark import schemas, storage
 from macrospark.operators import audits, history, series
 from macrospark.operators.reshape import pivot_wide as _pivot_wide
 from macrospark.plans import load, reports, sinks, warehouse
-from macrospark.plans.cache import ReportCache
+from macrospark.plans.cache import Dashboard, StoredReport
 from macrospark.plans.warehouse import star_join as _star_join
 from macrospark.sources import fetch, parsing, requests, responses
 from macrospark.sources.tables import Tables
@@ -441,8 +441,6 @@ def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def etl_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after loading the latest landed responses."""
     wh = _restored(spark, folder, "load")
-    cache = ReportCache(lambda: reports.report_rows(wh.facts(), wh.countries(), wh.years()))
-    wh.on_change(cache.invalidate)
     return load.etl_load(wh, _inputs(spark, folder))
 
 
@@ -481,11 +479,18 @@ def fact_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_cache(spark: SparkSession, folder: str) -> DataFrame:
-    """The report materialised once for the views that read it."""
-    t = Tables(spark, folder)
-    cache = ReportCache(lambda: reports.report_rows(t.wh_facts, t.wh_countries, t.wh_years)
-                        .select(*schemas.REPORT_COLUMNS))
-    return cache.get()
+    """The report stored once for the views that read it."""
+    return StoredReport(_restored(spark, folder, "report")).get()
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the landed responses, then builds the report once and writes every view from
+    that copy, which is returned."""
+    wh = _restored(spark, folder, "dashboard")
+    load.etl_load(wh, _inputs(spark, folder))
+    dashboard = Dashboard(wh)
+    dashboard.publish(wh.path("views"))
+    return dashboard.report()
 
 
 # -------------------------------------------------------------------- sinks

@@ -74,9 +74,8 @@ def etl_load(warehouse: Warehouse, inputs: LoadInputs) -> DataFrame:
 
     Steps: create tables if absent and seed dimensions only if empty; check newly
     landed responses and write unusable ones to the quarantine table; build the batch
-    from usable responses; upsert it in one write, each measure with its origin.
-    Listeners registered on the warehouse (such as a materialised report) are
-    told after the write.
+    from usable responses; upsert it in one write, each measure with its origin. A
+    stored report is out of date from then on.
     """
     warehouse.init(inputs.countries)
     quarantine_new(warehouse, inputs)

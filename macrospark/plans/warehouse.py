@@ -129,7 +129,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.listeners = []
         self.fact_table = storage.ManifestTable(
             spark, self.path(self.FACTS), T.StructType(schemas.WH_FACTS.fields + schemas.LINEAGE.fields), "time_key")
         self.quarantine_table = storage.ManifestTable(spark, self.path(self.QUARANTINE), schemas.QUARANTINE, "source")
@@ -197,13 +196,13 @@ class Warehouse:
         # Countries come last: as long as they are missing, a rerun seeds both again.
         self._write(self.YEARS, generated_years(self.spark, first, last))
         self._write(self.COUNTRIES, entity_dimension(countries))
-        self._changed()
+        self._dimensions_changed()
         return True
 
     def add_countries(self, countries: DataFrame) -> None:
         """Appends entities, whose keys must be new, to the country dimension."""
         self._write(self.COUNTRIES, countries, mode="append")
-        self._changed()
+        self._dimensions_changed()
 
     def upsert_facts(self, batch: DataFrame, order_by: str | None = None) -> DataFrame:
         """Replaces or adds the facts of ``batch``, which may have the columns of
@@ -221,17 +220,16 @@ class Warehouse:
         touched = self.fact_table.holding(start, [r.time_key for r in batch.select("time_key").distinct().collect()])
         self.fact_table.write(upsert(self.fact_table.read(touched), batch, keys), start, touched)
         storage.remove(self.spark, batch_path)
-        self._changed()
         return self.facts()
 
     def quarantine(self) -> DataFrame:
         """Every unusable response that a load has met, with its reason."""
         return self.quarantine_table.read(self.quarantine_table.latest().folders)
 
-    def on_change(self, callback) -> None:
-        """Register a callback run after every write (e.g. a report cache)."""
-        self.listeners.append(callback)
+    def version(self) -> int:
+        """A number that grows with every change of the facts or dimensions."""
+        return self.fact_table.latest().version
 
-    def _changed(self) -> None:
-        for cb in self.listeners:
-            cb()
+    def _dimensions_changed(self) -> None:
+        start = self.fact_table.latest()
+        self.fact_table.name(start.folders, start)

@@ -148,9 +148,13 @@ class ManifestTable:
         target = f"{self.path}/files/{folder}"
         rows.repartition(self.partition).write.partitionBy(self.partition).parquet(target)
         added = [f"{folder}/{name}" for name in list_dirs(self.spark, target) if name.startswith(self.partition + "=")]
-        kept = [f for f in start.folders if f not in set(replaced)]
+        gone = set(replaced)
+        self.name([f for f in start.folders if f not in gone] + added, start, notes)
+
+    def name(self, folders: list[str], start: Manifest, notes: dict | None = None) -> None:
+        """Makes the version after ``start`` of the given folders."""
         write_text(self.spark, f"{self.path}/v={start.version + 1}",
-                   json.dumps({"folders": kept + added, "notes": start.notes | (notes or {})}))
+                   json.dumps({"folders": folders, "notes": start.notes | (notes or {})}))
 
 
 class SnapshotTable:

@@ -1,6 +1,7 @@
 """Edge cases on small rows built here."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from macrospark.operators.changes import with_changes
 from macrospark.operators.reshape import pivot_wide
 from macrospark.operators.series import annual_mean, constant_fallback, override_cleanup
 from macrospark.plans import reports, sinks
-from macrospark.plans.cache import ReportCache
+from macrospark.plans.cache import Dashboard, StoredReport
 from macrospark.plans.warehouse import Warehouse, upsert
 from macrospark.sources.parsing import indicator_items, rate_quotes
 from macrospark.sources.responses import with_indicator_checks, with_rate_checks
@@ -130,12 +131,49 @@ def test_report_cache_refreshes_after_a_load(spark):
     years = spark.createDataFrame([(200, 2020), (201, 2021)], schemas.WH_YEARS)
     facts = spark.createDataFrame([(100, 200, 1.0, None, None)], schemas.WH_FACTS)
     wh.restore(countries, years, facts)
-    cache = ReportCache(lambda: reports.report_rows(wh.facts(), wh.countries(), wh.years()))
-    wh.on_change(cache.invalidate)
+    cache = StoredReport(wh)
     assert cache.get().count() == 1
     assert cache.get().count() == 1 and cache.builds == 1
     wh.upsert_facts(spark.createDataFrame([(100, 201, 2.0, None, None)], schemas.WH_FACTS))
     assert cache.get().count() == 2 and cache.builds == 2
+    assert StoredReport(wh).get().count() == 2  # another reader finds the stored copy
+    wh.add_countries(spark.createDataFrame([(101, "Bland", "BBB", "R")], schemas.WH_COUNTRIES))
+    cache.get()
+    assert cache.builds == 3
+
+
+def test_all_views_come_from_one_report(spark):
+    # Made-up figures: the rate of 2022 differs from that of 2021 in its last digits only.
+    wh = Warehouse(spark, storage.new_folder(spark, "dashboard-test")).restore(
+        spark.createDataFrame([(100, " Aland", "AAA", "R")], schemas.WH_COUNTRIES),
+        spark.createDataFrame([(200, 2023), (201, 2024), (202, 2025)], schemas.WH_YEARS),
+        spark.createDataFrame([(100, 200, 2.0, None, 1.0), (100, 201, 3.0, 1.5, None), (100, 202, 3.0 + 1e-12, 0.0, 0.0)],
+                              schemas.WH_FACTS))
+    dashboard, folder = Dashboard(wh), storage.new_folder(spark, "views-test")
+    dashboard.publish(folder)
+    assert dashboard.stored.builds == 1
+    report = {tuple(r) for r in dashboard.report().collect()}
+    assert {r[:5] for r in report} == {(" Aland", 2023, 2.0, None, None), (" Aland", 2024, 3.0, 1.0, 50.0),
+                                      (" Aland", 2025, 3.0 + 1e-12, 0.0, 0.0)}
+    assert {tuple(r) for r in sinks.read_csv(spark, f"{folder}/extract", sinks.REPORT_SCHEMA).collect()} == report
+    assert {tuple(r) for r in sinks.read_ledgers(spark, f"{folder}/ledgers").collect()} == report
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/trend_matrix").collect()] == [(2024, 50.0), (2025, 0.0)]
+    assert [r.delta_label for r in spark.read.parquet(f"{folder}/kpi_snapshot").collect()] == ["1.000 (50.00% YoY)"]
+
+
+def test_csv_bytes(spark):
+    # Made-up names with a space at an edge, a quote, a line break, nothing, and none at all.
+    names = [" a", 'b"', "c\nd", "", None, "é"]
+    report = spark.createDataFrame([(n, i, 0.1, None, -0.0, 1e-7, 1e20) for i, n in enumerate(names)], sinks.REPORT_SCHEMA)
+    path = storage.new_folder(spark, "csv-test")
+    sinks.export_csv(report, path, single_file=True)
+    rest = ["0.1,,-0.0,1.0E-7,1.0E20\n"] * 6
+    fields = ['" a"', '"b"""', '"c\nd"', '""', "", "é"]
+    expected = ",".join(report.columns) + "\n" + "".join(f"{f},{i},{r}" for i, (f, r) in enumerate(zip(fields, rest)))
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0]), "rb") as file:
+        assert file.read().decode("utf-8") == expected
 
 
 def test_csv_round_trip_keeps_awkward_names(spark):

@@ -1,6 +1,8 @@
 """Stored tables survive missing markers and stopped writes; labels and documents
 are read strictly."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +66,11 @@ def test_a_stopped_fact_write_changes_nothing(spark, sf001, monkeypatch):
 
 
 def test_labels_round_the_exact_double(spark):
-    values = [0.0005, -0.0005, 0.0015, 2.675, 1e15, None, float("nan"), float("inf")]
+    values = [0.0005, -0.0005, 0.0015, 2.675, 1e15, None, float("nan"), float("inf"), -0.0, 0.9995, 0.99951, 0.0625, 0.1875,
+              4503599627370497.5, 9007199254740993.0, -1e-9, 5e-324, 123456.0005, 1.0005, 8.5e18]
+    rng = random.Random(1)
+    values += [round(rng.uniform(-9, 9), 4) for _ in range(3_000)] + [rng.randrange(10**6) / 16 for _ in range(500)]
+    values += [rng.randrange(10**7) * 0.0005 for _ in range(3_000)] + [rng.lognormvariate(0, 9) for _ in range(500)]
     got = spark.createDataFrame([(v,) for v in values], "v double").select(fixed_point("v", 3)).collect()
     assert [r[0] for r in got] == ["nan" if v is None or v != v else f"{v:.3f}" for v in values]
 
