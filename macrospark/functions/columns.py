@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,24 +48,37 @@ def fixed_point(c, decimals: int, missing: str = "nan") -> Column:
     just between two results. Here the fraction is multiplied together with its rounding
     error, which tells on which side it lies. Digits of 2**63 and more are the shortest.
     """
-    value, scale = col_(c).cast("double"), float(10**decimals)
-    size = F.abs(value)
-    whole = F.when(size < 2.0**52, F.floor(size).cast("double")).otherwise(size)
-    rest = size - whole
-    product = rest * scale
-    # Both halves of the fraction have so few bits that their products are exact.
-    high = rest * 134217729.0 - (rest * 134217729.0 - rest)
-    error = (high * scale - product) + (rest - high) * scale
-    steps = F.floor(product)
-    over = product - steps
-    tie_up = (over == 0.5) & ((error > 0) | ((error == 0) & (steps % 2 == 1)))
-    steps = steps + F.when((over > 0.5) | tie_up, 1).otherwise(0)
-    carry = F.when(steps == int(scale), 1).otherwise(0)
-    digits = F.coalesce((whole + carry).try_cast("decimal(38, 0)").cast("string"), size.cast("string"))
-    number = F.concat(digits, F.lit("."), F.lpad((steps % int(scale)).cast("string"), decimals, "0"))
-    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    return (F.when(value.isNull() | F.isnan(value), missing)
-            .otherwise(F.concat(sign, F.when(size == float("inf"), "inf").otherwise(number))))
+    scale = float(10**decimals)
+
+    def number(size: Column, whole: Column, rest: Column) -> Column:
+        # Both halves of the fraction have so few bits that their products are exact.
+        high = rest * 134217729.0 - (rest * 134217729.0 - rest)
+        return named(rest * scale, lambda product: named(
+            (high * scale - product) + (rest - high) * scale, lambda error: named(
+                F.floor(product), lambda steps: named(
+                    steps + F.when((product - steps > 0.5) | (product - steps == 0.5)
+                                   & ((error > 0) | (error == 0) & (steps % 2 == 1)), 1).otherwise(0),
+                    lambda rounded: text(size, whole, rounded)))))
+
+    def text(size: Column, whole: Column, steps: Column) -> Column:
+        carry = F.when(steps == int(scale), 1).otherwise(0)
+        digits = F.coalesce((whole + carry).try_cast("decimal(38, 0)").cast("string"), size.cast("string"))
+        return F.concat(digits, F.lit("."), F.lpad((steps % int(scale)).cast("string"), decimals, "0"))
+
+    def label(value: Column) -> Column:
+        sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+        finite = named(F.abs(value), lambda size: named(
+            F.when(size < 2.0**52, F.floor(size).cast("double")).otherwise(size), lambda whole: named(
+                size - whole, lambda rest: number(size, whole, rest))))
+        return (F.when(value.isNull() | F.isnan(value), missing)
+                .otherwise(F.concat(sign, F.when(F.abs(value) == float("inf"), "inf").otherwise(finite))))
+
+    return named(col_(c).cast("double"), label)
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def utc_date(ts) -> Column:
