@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macrospark import schemas, storage
 from macrospark.operators import audits, history, series
 from macrospark.operators.reshape import pivot_wide as _pivot_wide
-from macrospark.plans import load, reports, sinks, warehouse
+from macrospark.plans import load, repair, reports, sinks, warehouse
 from macrospark.plans.cache import Dashboard, StoredReport
 from macrospark.plans.warehouse import star_join as _star_join
 from macrospark.sources import fetch, parsing, requests, responses
@@ -299,6 +299,11 @@ def currency_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return history.currency_volatility(quote_history_merge(spark, folder))
 
 
+def currency_comovement(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the daily changes of every two currencies are."""
+    return history.currency_comovement(quote_history_merge(spark, folder))
+
+
 def indicator_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One current indicator value per source, measure and year."""
     return history.indicator_history_merge(_indicators_checked(spark, folder),
@@ -457,6 +462,11 @@ def onboard_entities(spark: SparkSession, folder: str) -> DataFrame:
     return load.onboard_entities(_restored(spark, folder, "onboard"), _inputs(spark, folder))
 
 
+def repair_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after restoring what outages overwrote, from all landed responses."""
+    return repair.repair_facts(_restored(spark, folder, "repair"), _inputs(spark, folder))
+
+
 def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Which response, override or fallback gave each measure of the facts after a load."""
     wh = _restored(spark, folder, "lineage")

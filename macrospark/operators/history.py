@@ -72,15 +72,36 @@ def currency_history_gaps(history: DataFrame) -> DataFrame:
             .where("missing_days > 0"))
 
 
+def daily_changes(history: DataFrame) -> DataFrame:
+    """(currency_code, quote_date, prev_date, change): percentage changes from the nearest
+    earlier quote; there is none from a quote of zero."""
+    change = F.try_divide(F.col("fx_rate") - F.col("prev_rate"), F.col("prev_rate")) * 100
+    return (_with_previous_quote(history).select("currency_code", "quote_date", "prev_date", change.alias("change"))
+            .where("change is not null"))
+
+
+def currency_comovement(history: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily changes of every two currencies, over the dates on
+    which both changed from the same earlier date; NULL where one always changed alike.
+
+    A day joins each currency once with each other, however many responses landed, and
+    the co-moments of a pair are merged before the shuffle.
+    """
+    a, b = (daily_changes(history).select("quote_date", "prev_date", F.col("currency_code").alias(f"currency_{x}"),
+                                          F.col("change").alias(x)) for x in "ab")
+    days = ["quote_date", "prev_date"]
+    alike = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))  # corr fails on constants
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return (a.join(b, days).where("currency_a < currency_b").groupBy("currency_a", "currency_b")
+            .agg(F.count(F.lit(1)).alias("shared_changes"),
+                 F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), alike))).alias("correlation"))
+            .where("shared_changes > 1"))
+
+
 def currency_volatility(history: DataFrame) -> DataFrame:
     """Sample standard deviation and extremes of each currency's daily percentage
-    changes by year. A change is measured from the nearest earlier quote, in the year
-    before if need be; there is none from a quote of zero."""
-    change = F.try_divide(F.col("fx_rate") - F.col("prev_rate"), F.col("prev_rate")) * 100
-    return (_with_previous_quote(history)
-            .select("currency_code", F.year("quote_date").alias("year"), change.alias("change"))
-            .where("change is not null")
-            .groupBy("currency_code", "year")
+    changes by year, measured from a quote of the year before if need be."""
+    return (daily_changes(history).groupBy("currency_code", F.year("quote_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("changes"), F.stddev_samp("change").alias("volatility_pct"),
                  F.min("change").alias("min_change_pct"), F.max("change").alias("max_change_pct")))
 
