@@ -8,6 +8,7 @@ All but the last return the columns of ``docs``; n_chars follows the text.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +17,30 @@ from macrospark.llm import bpe, jaccard_join, line_dedup, personal_data, queries
 from macrospark.llm.common import staged, table
 
 
-def _with_text(docs: DataFrame, names: list[str]) -> DataFrame:
-    """The named columns, with n_chars as long as the text is now."""
-    if "n_chars" in names:
-        docs = docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
-    return docs.select(*names)
+def _apart(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``change`` makes of ``docs``, with the same columns. All but doc_id and text go
+    through it under names that no operator uses."""
+    names = docs.columns
+    plain = [n if n in ("doc_id", "text") else f"column_{i}" for i, n in enumerate(names)]
+    return change(docs.toDF(*plain)).select(*plain).toDF(*names)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, if there is such a column, as long as the text is now."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier not toxic than toxic."""
     machine = toxicity.train(docs, table(spark, folder, "labels"))
-    return toxicity.score(docs, machine).where("score < 0.5").select(*docs.columns)
+    return _apart(docs, lambda named: toxicity.score(named, machine).where("score < 0.5"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that five or more of them hold."""
-    return _with_text(line_dedup.drop_shared_lines(docs), docs.columns)
+    return _measured(_apart(docs, line_dedup.drop_shared_lines))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return _with_text(personal_data.sanitise(docs), docs.columns)
+    return _measured(_apart(docs, personal_data.sanitise))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
