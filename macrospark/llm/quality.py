@@ -130,7 +130,7 @@ def train(docs: DataFrame, trusted: DataFrame) -> Classifier:
               .unionByName(docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id", F.lit(1)))
                            .limit(TRAINING_TEXTS).withColumn("good", F.lit(0))))
     rows = _feature_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "good").toArrow()
-    x = np.array(rows["x"].to_pylist()).reshape(len(rows), -1)
+    x = np.array(rows["x"].to_pylist()).reshape(len(rows), features([b""]).shape[-1])  # there may be no rows
     # The order of rows depends on tasks; training must not. Mixed, both halves are alike.
     order = np.lexsort(x.T)[np.random.default_rng(3).permutation(len(x))]
     x, good = x[order], rows["good"].to_numpy()[order]

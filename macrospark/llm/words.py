@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 
@@ -10,6 +11,8 @@ _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 19
+#: Longer words, in bytes, are hashed one by one.
+LONG_WORD = 64
 
 
 def _codes(fold_case: bool) -> np.ndarray:
@@ -75,5 +78,10 @@ def split_words(texts: list[bytes], fold_case: bool = True) -> Words:
         s, e = starts[at:to] - low, ends[at:to] - low
         hashes[at:to] = (sums[e] - sums[s]) * down[s]
         at = to
+    hashes = mixed(hashes)
+    # Long words may differ and yet have one polynomial hash, whatever its base.
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        word = data[starts[i]:ends[i]]
+        hashes[i] = int.from_bytes(blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return Words(data, starts, ends, mixed(hashes), np.searchsorted(starts, offsets), offsets)
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)

@@ -84,6 +84,16 @@ def test_encoding_equals_the_library(spark):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_with_one_polynomial_hash_are_told_apart(spark):
+    # Sums of powers modulo 2**64 are equal for these two, whatever the base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    library = Tokenizer.from_file(TOKENIZER)
+    got = bpe.encode(docs(spark, [f"{one} {other}", other]), bpe.read_tokenizer(TOKENIZER)).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == [
+        library.encode(t, add_special_tokens=False).ids for t in (f"{one} {other}", other)]
+
+
 def test_joined_halves_equal_the_whole():
     enc = bpe.Encoder(bpe.read_tokenizer(TOKENIZER))
     for seed in range(60):
@@ -124,6 +134,9 @@ def test_quality_is_learnt_without_bad_labels(spark):
     score = [r.score for r in quality.score(docs(spark, [*texts[800:], None, ""]), model).orderBy("doc_id").collect()]
     assert sum((s >= 0.3) == ((i + 800) % 3 != 0) for i, s in enumerate(score[:100])) >= 97, (model.prior, score)
     assert 0.5 < model.prior < 0.85 and all(0 <= s <= 1 for s in score)
+    none = docs(spark, [])
+    assert quality.score(none, quality.train(none, trusted)).count() == 0
+    assert quality.score(docs(spark, ["a b"]), quality.train(none, trusted)).first().score == 0.5
 
 
 def vectors(spark):
@@ -235,7 +248,8 @@ def test_notices_over_several_lines_are_found_whole(spark):
 
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    for rows in (docs(spark, near_copies()).drop("score"), docs(spark, []).drop("score")):
+    clashing = {name: F.lit(i) for i, name in enumerate(["score", "n_lines", "n_dropped", "spans", "_drop", "n_chars"])}
+    for rows in (docs(spark, texts).withColumns(clashing) for texts in (near_copies(), [])):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             kept = stage(spark, rows, str(tmp_path))
             assert kept.columns == rows.columns
