@@ -11,8 +11,8 @@ its n-grams. Three exact steps leave few texts to search:
 3. Of the rest all n-grams are counted. A text with too many of its own has no
    partner. The rarest others say which texts can meet at all: blocks.
 
-Each block is searched by itself, large ones in chunks. In a chunk a few texts
-are compared with all others first, which joins groups of copies at once. Then
+Each block is searched by itself, large ones in parts of a bounded size. A few
+texts are compared with all others first, which joins groups of copies at once. Then
 only texts outside the largest group are looked up: DivideSkip merges their short
 lists, and probes the long ones just for the candidates that this leaves.
 """
@@ -33,7 +33,7 @@ from macrospark.llm.words import Words, mixed, split_words
 
 #: Texts that are no more similar than asked share this much more of their sketches than nothing.
 SLACK = 0.05
-#: N-grams that a chunk of a block holds; texts of a block that all its chunks compare first.
+#: N-grams that one task searches, about; texts that are compared with all others first.
 CHUNK, PIVOTS = 2_000_000, 8
 
 
@@ -95,8 +95,9 @@ def similar(size_a: int, size_b: np.ndarray, common: np.ndarray, percent: int) -
 class Groups:
     """Texts that are known to be linked, directly or by way of others."""
 
-    def __init__(self, n: int):
-        self.of = np.arange(n)
+    def __init__(self, nodes: np.ndarray):
+        _, first, node = np.unique(nodes, return_index=True, return_inverse=True)
+        self.of = first[node]
 
     def join(self, a: int, others: np.ndarray) -> None:
         merged = np.unique(np.append(self.of[others], self.of[a]))
@@ -104,11 +105,11 @@ class Groups:
             self.of[np.isin(self.of, merged)] = merged[0]
 
 
-def link_chunk(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def link_chunk(sets: list[np.ndarray], nodes: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest index of a set that it is linked with, directly or
-    by way of others."""
+    by way of others. Sets of one node are known to be linked."""
     sizes = np.array([len(s) for s in sets])
-    groups = Groups(len(sets))
+    groups = Groups(nodes)
     grams, where = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -163,11 +164,9 @@ def _link_group(percent: int):
         grams = group["grams"].combine_chunks()
         ends = np.cumsum(pc.list_value_length(grams).to_numpy())
         sets = np.split(grams.flatten().to_numpy().view(np.uint64), ends[:-1])
-        ids = group["doc_id"].to_numpy()
-        label = link_chunk(sets, percent)
-        _, first = np.unique(label, return_index=True)
-        head = dict(zip(label[first].tolist(), ids[first].tolist(), strict=True))
-        return pa.table({"a": pa.array(ids), "b": pa.array([head[x] for x in label.tolist()], pa.int64())})
+        nodes = group["node"].to_numpy()
+        links = np.unique(np.stack([nodes, nodes[link_chunk(sets, nodes, percent)]]), axis=1)
+        return pa.table({"a": pa.array(links[0]), "b": pa.array(links[1])})
     return run
 
 
@@ -252,26 +251,57 @@ def _links(docs: DataFrame, suspects: DataFrame, classes: DataFrame, n: int, per
     blocks = connected_components(near).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "block")
     members = staged(found.join(blocks, "doc_id").select("doc_id", "block", "n_shingles", "grams"), "ngram-blocks")
 
-    sizes = members.groupBy("block").agg(F.sum("n_shingles").alias("weight"))
-    sizes = sizes.withColumn("chunks", F.ceil(F.col("weight") / CHUNK).cast("int"))
-    dealt = members.join(sizes.select("block", "chunks"), "block").withColumn(
-        "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-    fields = ["doc_id", "block", "chunk", "grams"]
-    search = lambda rows: (rows.select(*fields).groupBy("block", "chunk")
-                           .applyInArrow(_link_group(percent), "a long, b long").where("a <> b"))
-    split = dealt.where("chunks > 1")
-    if split.isEmpty():
-        return search(dealt)
-    # Large blocks: the first texts of a block join what its chunks find, and what then
-    # is still outside its largest group is searched for in every chunk.
-    firsts = (split.select("block", "doc_id", F.explode(F.sequence(F.lit(1), F.lit(PIVOTS))).alias("k"))
-              .groupBy("block", "k").agg(F.min_by("doc_id", F.xxhash64("doc_id", "k")).alias("doc_id")))
-    pivots = split.join(firsts.select("doc_id").distinct(), "doc_id", "leftsemi")
-    to_all = lambda rows: rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    first = staged(search(dealt.unionByName(to_all(pivots)).dropDuplicates(["doc_id", "chunk"])), "ngram-links")
+    weights = members.groupBy("block").agg(F.sum("n_shingles").alias("weight"))
+    dealt = members.join(weights, "block").withColumn("node", F.col("doc_id"))
+    small = _search(dealt.where(F.col("weight") <= CHUNK), ["block"], percent)
+    large = dealt.where(F.col("weight") > CHUNK).drop("block", "weight")
+    return small if large.isEmpty() else small.unionByName(_links_in_large_blocks(large, keys, percent))
+
+
+def _search(rows: DataFrame, task: list[str], percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the nodes of texts that are in one task."""
+    return (rows.select(*task, "doc_id", "node", "grams").groupBy(*task)
+            .applyInArrow(_link_group(percent), "a long, b long").where("a <> b"))
+
+
+def _links_in_large_blocks(members: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Links of blocks that one task can't hold, from tasks of about ``CHUNK`` n-grams.
+
+    First, texts are searched with those that have the same smallest key: copies mostly
+    do, so this joins most groups. A text can then have links that are still unknown only if
+    one of its keys is found in several groups. Such texts form new blocks, cut into parts,
+    and every two parts are searched together, but for two parts of a block's largest group.
+    """
+    keys = keys.join(members.select("doc_id", "n_shingles"), "doc_id")
+    near = keys.groupBy("doc_id", "n_shingles").agg(F.min("gram").alias("key"))
+    weights = near.groupBy("key").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"))
+    near = near.join(weights, "key").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+    # A few texts of a key with several chunks are in all of them, and join what these find.
+    pivots = (near.where("chunks > 1").select("key", "chunks", "doc_id", F.explode(F.sequence(F.lit(1), F.lit(PIVOTS))).alias("k"))
+              .groupBy("key", "chunks", "k").agg(F.min_by("doc_id", F.xxhash64("doc_id", "k")).alias("doc_id"))
+              .select("key", "doc_id", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")))
+    near = near.select("key", "doc_id", "chunk").unionByName(pivots).distinct()
+    first = staged(_search(near.join(members, "doc_id"), ["key", "chunk"], percent), "ngram-links")
+
     groups = connected_components(first).withColumnRenamed("node", "doc_id")
-    grouped = split.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    largest = (grouped.groupBy("block", "component").agg(F.count("*").alias("n"))
-               .groupBy("block").agg(F.max_by("component", "n").alias("largest")))
-    rest = grouped.join(largest, "block").where("component <> largest").drop("component", "largest")
-    return first.unionByName(search(split.unionByName(to_all(rest)).dropDuplicates(["doc_id", "chunk"])))
+    placed = staged(keys.join(groups, "doc_id", "left")
+                    .select("doc_id", "n_shingles", "gram", F.coalesce("component", "doc_id").alias("node")), "ngram-groups")
+    open_keys = (placed.groupBy("gram").agg(F.min("doc_id").alias("b"), F.min("node").alias("low"), F.max("node").alias("high"))
+                 .where("low < high").select("gram", "b"))
+    rest = staged(placed.join(open_keys, "gram").select("doc_id", "n_shingles", "node", "b").distinct(), "ngram-rest")
+    blocks = connected_components(rest.select(F.col("doc_id").alias("a"), "b"))
+    rest = (rest.select("doc_id", "n_shingles", "node").distinct()
+            .join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id"))
+    parts = lambda weight: F.ceil(weight / (CHUNK / 2)).cast("int")
+    sizes = (rest.groupBy("block", "node").agg(F.sum("n_shingles").alias("weight"))
+             .groupBy("block").agg(F.max_by("node", F.struct("weight", "node")).alias("largest"),
+                                   F.max("weight").alias("most"), F.sum("weight").alias("weight"))
+             .select("block", "largest", parts(F.col("most")).alias("inner"), parts(F.col("weight") - F.col("most")).alias("outer")))
+    spread = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    is_inner = F.col("node") == F.col("largest")
+    tasks = (rest.join(sizes, "block")
+             .withColumn("part", F.when(is_inner, F.col("outer") + spread(F.col("inner"))).otherwise(spread(F.col("outer"))))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(is_inner, 0).otherwise(F.col("inner")))))
+             .where("part <> other")
+             .select("doc_id", "node", "block", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+    return first.unionByName(_search(tasks.join(members.drop("node"), "doc_id"), ["block", "one", "two"], percent))

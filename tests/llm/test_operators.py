@@ -65,6 +65,42 @@ def test_similar_texts_are_linked(spark, monkeypatch, n, percent, chunk):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_blocks_of_many_groups_are_searched_in_small_tasks(spark, monkeypatch):
+    # Groups of variations that have phrases in common with other groups, so that all form one block.
+    chunk, search = 6_000, jaccard_join._link_group
+
+    def bounded(percent):
+        run = search(percent)
+
+        def checked(group):
+            assert sum(map(len, group["grams"].to_pylist())) <= 1.5 * chunk
+            return run(group)
+        return checked
+
+    monkeypatch.setattr(jaccard_join, "CHUNK", chunk)
+    monkeypatch.setattr(jaccard_join, "_link_group", bounded)
+    large, links = [], jaccard_join._links_in_large_blocks
+    monkeypatch.setattr(jaccard_join, "_links_in_large_blocks", lambda *a: large.append(a[0].count()) or links(*a))
+    choice = random.Random(4)
+    phrases = [prose(500 + i, 8) for i in range(90)]
+    texts = []
+    for _ in range(45):
+        base = choice.sample(phrases, 14)
+        for _ in range(choice.randrange(1, 12)):
+            base = [*base]
+            base[choice.randrange(14)] = choice.choice(phrases)
+            texts.append(" ".join(base))
+    choice.shuffle(texts)
+    sets = [ngrams(t, 4) for t in texts]
+    near = [[100 * len(a & b) >= 70 * len(a | b) for b in sets] for a in sets]
+    label = list(range(len(sets)))
+    while label != (following := [min(label[j] for j in range(len(sets)) if near[i][j]) for i in range(len(sets))]):
+        label = following
+    got = jaccard_join.link_similar(docs(spark, texts), 4, 70).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == label and 30 < len(set(label)) < len(texts) - 50
+    assert large[0] > 100
+
+
 def test_shared_lines_stay_in_one_document(spark):
     line = "This line is found in many of the documents that the test makes"
     texts = [f"a{i}\n  {line.upper() if i % 2 else line}\t\nshort" for i in range(5)] + [None, "", line[:39], f"{line}x"]
