@@ -24,32 +24,41 @@ from macrospark.llm.words import mixed, split_words
 
 #: Usual short notices of each family.
 TEMPLATES = {
+    "AGPL": ["Licensed under the GNU Affero General Public License, version 3",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Released under the BSD License", "Use of this source code is governed by a BSD-style license"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
     "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
     "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
                  "Licensed under CC BY-NC 4.0"],
     "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
                  "Licensed under CC BY-SA 4.0"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+                "Licensed under the Eclipse Public License 2.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Licensed under the ISC License"],
     "LGPL": ["Licensed under the GNU Lesser General Public License, version 3",
              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 #: Notices of licences that belong to none of the families; a made-up name takes the place of the braces.
 OTHER = ["Licensed under the {} License", "Released under the {} License, version 2", "This work is licensed under the {} terms",
-         "All rights reserved. Use is subject to the {} license agreement", "Distributed under the {} Public License"]
+         "All rights reserved. Use is subject to the {} license agreement", "Distributed under the {} Public License",
+         "Licensed under the {} License 2.0", "Licensed under the {} Public License, Version 2.0", "Licensed under the {} License version 3.0"]
 
 #: Documents whose paragraphs stand for ordinary text in training, at most.
 ORDINARY_TEXTS = 500
 VARIATIONS, STEPS = 60, 300
-#: Share of a template's words and word pairs that confirms a family.
-CONFIRMED = 0.7
+#: Share of a template's words and word pairs that confirms a family, and that it takes to name one.
+CONFIRMED, NAMED = 0.7, 0.5
 
 _MARKS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 _PLAIN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
@@ -188,7 +197,8 @@ def scan(docs: DataFrame) -> DataFrame:
     """``(doc_id, line, last_line, family, probability, template_share, confirmed)``: a row
     for each licence notice with its first and last line, counted from 0.
 
-    ``family`` is "unknown" where the notice is of no known family, or not surely of one.
+    ``family`` is "unknown" where the notice is of no known family, or not surely of one,
+    or more like a template of another.
     Null and empty texts have none. Rows that repeat a doc_id are each reported.
     """
     chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ORDINARY_TEXTS)
@@ -203,8 +213,11 @@ def scan(docs: DataFrame) -> DataFrame:
         for i in np.flatnonzero((p.argmax(1) != none) & (p[:, none] < 0.5)).tolist():
             text = int(np.searchsorted(first, low[i], side="right")) - 1
             family = int(p[i, :none].argmax())
-            share = max(float(x[i, t].mean()) for f, t in scanner.templates if f == family)
+            shares = [(float(x[i, t].mean()), f == family) for f, t in scanner.templates]
+            share = max(s for s, own in shares if own)
             sure = p[i].argmax() == family and p[i, family] >= scanner.least or share == 1.0
+            # Licences are named after each other: the family's own template must be the one most like the notice.
+            sure = sure and share >= max(NAMED, *(s for s, _ in shares))
             out.append((text, int(low[i] - first[text]), int(high[i] - first[text]), scanner.families[family] if sure else "unknown",
                         float(p[i, family] if sure else p[i, -1]), share, bool(sure and share >= CONFIRMED)))
         return out

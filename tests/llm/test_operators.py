@@ -282,6 +282,29 @@ def test_notices_over_several_lines_are_found_whole(spark):
     assert [(r.doc_id, r.line, r.last_line, r.family) for r in rows] == [(0, 2, 4, "GPL"), (1, 0, 2, "MIT")]
 
 
+def test_licences_named_alike_are_told_apart(spark):
+    free = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    known = {
+        "AGPL": free.format("Affero "), "GPL": free.format(""), "LGPL": free.format("Lesser "),
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above""",
+        "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0""",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    others = ["Licensed under the Artistic License 2.0", "Licensed under the Academic Free License version 3.0",
+              "Licensed under the EUPL, Version 1.2", "it under the terms of the Do What You Want To Public License, Version 2"]
+    ordinary = [prose(i, 90) for i in range(20)]
+    rows = licences.scan(docs(spark, [*known.values(), *others, *ordinary])).collect()
+    assert {(r.doc_id, r.family) for r in rows if r.confirmed} == set(enumerate(known))
+    assert {r.family for r in rows if r.doc_id >= len(known)} <= {"unknown"}
+    assert not any(r.family not in ("unknown", [*known][r.doc_id]) for r in rows if r.doc_id < len(known))
+
+
 def test_pipeline_keeps_columns_and_takes_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     clashing = {name: F.lit(i) for i, name in enumerate(["score", "n_lines", "n_dropped", "spans", "_drop", "n_chars"])}
