@@ -10,10 +10,10 @@ shuffle and a currency holding a large share of quotes does not make a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrospark.operators.common import latest_per_key
+from macrospark.operators.common import latest_per_key, stored
 from macrospark.operators.series import annual_mean
 from macrospark.sources.parsing import drop_missing, indicator_items, rate_quotes
 
@@ -24,18 +24,46 @@ ORDER = ["requested_at", "response_id"]
 def iso_date(text) -> F.Column:
     """A YYYY-MM-DD calendar date, NULL for anything else or an invalid day."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(_ISO_DATE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(t.rlike(_ISO_DATE), t.try_cast("date"))
+
+
+def response_order() -> Column:
+    """(requested_at, response_id) as one number that sorts alike.
+
+    Spark replaces numbers in place in a hash table, so the latest quote of each day costs no
+    sort; ordered by a struct, all quotes would be sorted first.
+    """
+    number = lambda n: F.lit(str(n)).cast("decimal(20, 0)")
+    micros = F.coalesce(F.unix_micros("requested_at"), F.lit(-(2**62))).cast("decimal(19, 0)")
+    return (micros * number(2**64) + F.col("response_id")).cast("decimal(38, 0)")
+
+
+def dated_quotes(rate_checked: DataFrame, *carried: str) -> DataFrame:
+    """(response_id, currency_code, quote_date, fx_rate) and the ``carried`` columns of the
+    response for each quote with a value and a calendar date."""
+    return (rate_quotes(rate_checked, *carried).where(F.col("fx_rate").isNotNull())
+            .select("response_id", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate", *carried)
+            .where(F.col("quote_date").isNotNull()))
+
+
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """Per (currency_code, quote_date) the quote of the latest response; ``_order`` is its
+    ``response_order``."""
+    return quotes.groupBy("currency_code", "quote_date").agg(
+        *[F.max_by(c, "_order").alias(c) for c in ("fx_rate", "response_id", "requested_at")])
+
+
+def response_quotes(rate_checked: DataFrame) -> DataFrame:
+    """One quote per (currency_code, quote_date) from the latest usable response quoting it,
+    with the time of its request."""
+    ordered = rate_checked.withColumn("_order", response_order())
+    return latest_quotes(dated_quotes(ordered, "requested_at", "_order"))
 
 
 def quote_history_merge(rate_checked: DataFrame) -> DataFrame:
     """One quote per (currency_code, quote_date) from the latest usable
     response quoting it; NULL quotes and missing dates never erase one."""
-    quotes = (rate_quotes(rate_checked, "requested_at")
-              .where(F.col("fx_rate").isNotNull())
-              .select("response_id", "requested_at", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate")
-              .where(F.col("quote_date").isNotNull()))
-    latest = latest_per_key(quotes, ["currency_code", "quote_date"], ORDER)
-    return latest.select("currency_code", "quote_date", "fx_rate", "response_id")
+    return response_quotes(rate_checked).select("currency_code", "quote_date", "fx_rate", "response_id")
 
 
 def currency_annual_history(history: DataFrame) -> DataFrame:
@@ -88,7 +116,7 @@ def currency_comovement(history: DataFrame) -> DataFrame:
     the co-moments of a pair are merged before the shuffle.
     """
     a, b = (daily_changes(history).select("quote_date", "prev_date", F.col("currency_code").alias(f"currency_{x}"),
-                                          F.col("change").alias(x)) for x in "ab")
+                             F.col("change").alias(x)) for x in "ab")
     days = ["quote_date", "prev_date"]
     alike = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))  # corr fails on constants
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
@@ -154,10 +182,15 @@ def previous_response(responses: DataFrame, partition: list[str]) -> DataFrame:
 
 def rate_revisions(rate_checked: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Annual means that changed between consecutive usable responses of a
-    currency, beyond a relative ``tolerance``."""
-    usable = rate_checked.where(F.col("usable"))
-    chain = previous_response(usable.select("response_id", "currency_code", "requested_at"), ["currency_code"])
-    means = annual_mean(rate_quotes(usable)).where(F.col("fx_rate").isNotNull()).select("response_id", "year", "fx_rate")
+    currency, beyond a relative ``tolerance``.
+
+    The means are stored first: each is compared with the one before it and the one after it,
+    and the order of the responses comes from them too, so that bodies are parsed once.
+    """
+    # A usable response has a row for each year, if only with a NULL mean.
+    yearly = stored(annual_mean(rate_quotes(rate_checked, "requested_at"), "requested_at"), "annual-means")
+    chain = previous_response(yearly.select("response_id", "currency_code", "requested_at").distinct(), ["currency_code"])
+    means = yearly.where(F.col("fx_rate").isNotNull()).select("response_id", "year", "fx_rate")
     prev = means.select(F.col("response_id").alias("previous_response_id"), "year",
                         F.col("fx_rate").alias("previous_fx_rate"))
     joined = (chain.where(F.col("previous_response_id").isNotNull())
