@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from macrospark import schemas, storage
 from macrospark.operators.common import latest_per_key
-from macrospark.operators.history import iso_date
-from macrospark.operators.series import (
-    align_series, annual_mean, constant_fallback, override_cleanup, series_override)
+from macrospark.operators.history import latest_quotes, response_order, response_quotes
+from macrospark.operators.series import align_series, override_cleanup, response_rates, series_override
 from macrospark.plans.warehouse import resolve_keys, upsert
-from macrospark.sources.parsing import drop_missing, indicator_items, rate_quotes
+from macrospark.sources.parsing import drop_missing, indicator_items
 from macrospark.sources.responses import (
-    RESPONSE_ORDER, distinct_responses, entity_indicator_pairs, with_indicator_checks, with_rate_checks)
+    RESPONSE_ORDER, chosen, distinct_responses, entity_indicator_pairs, with_indicator_checks, with_rate_checks)
 
 
 def response_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -164,12 +165,7 @@ QUOTE_HISTORY = T.StructType([
 
 def quote_candidates(responses: DataFrame) -> DataFrame:
     """Per (currency, date), the latest quote among ``responses``."""
-    checked = with_rate_checks(distinct_responses(responses))
-    quotes = (rate_quotes(checked).where(F.col("fx_rate").isNotNull())
-              .select("response_id", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate")
-              .where(F.col("quote_date").isNotNull())
-              .join(checked.select("response_id", "requested_at"), "response_id"))
-    return latest_per_key(quotes, ["currency_code", "quote_date"], RESPONSE_ORDER)
+    return response_quotes(with_rate_checks(distinct_responses(responses)))
 
 
 def merge_quotes(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
@@ -177,7 +173,7 @@ def merge_quotes(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     redelivered or older response changes nothing."""
     cols = QUOTE_HISTORY.fieldNames()
     both = candidates.select(*cols) if current is None else current.select(*cols).unionByName(candidates.select(*cols))
-    return latest_per_key(both, ["currency_code", "quote_date"], RESPONSE_ORDER).select(*cols)
+    return latest_quotes(both.withColumn("_order", response_order())).select(*cols)
 
 
 def start_quote_history(rate_stream: DataFrame, output: str, checkpoint: str,
@@ -204,35 +200,31 @@ SERIES_STATE = T.StructType([
 
 def response_series(rate_batch: DataFrame | None, indicator_batch: DataFrame | None,
                     indicator_specs: DataFrame) -> DataFrame:
-    """Annual rows each response would contribute if it were its entity's
-    latest: rate means or the fallback, indicator values. Every response also
-    gets a marker row (NULL year), so an unusable latest response still
-    displaces an older one."""
-    cols = SERIES_STATE.fieldNames()
+    """Annual rows of the latest response in the batch for each entity, and each source and
+    indicator: rate means or the fallback, indicator values. Each of these responses also
+    gets a marker row (NULL year), so an unusable latest response still displaces an older one.
+
+    They are chosen from metadata; the others could never count, and are not parsed.
+    """
     parts = []
     if rate_batch is not None:
-        rc = with_rate_checks(distinct_responses(rate_batch))
-        meta = rc.select("response_id", F.col("country_code").alias("k1"), "requested_at")
-        means = annual_mean(rate_quotes(rc)).select("response_id", "year", F.col("fx_rate").alias("value"))
-        fallback = constant_fallback(rc).select("response_id", "year", F.col("fx_rate").alias("value"))
-        markers = rc.select("response_id", F.lit(None).cast("int").alias("year"), F.lit(None).cast("double").alias("value"))
-        rows = means.unionByName(fallback).unionByName(markers).join(meta, "response_id")
-        parts.append(rows.select(F.lit("rate").alias("kind"), "k1", F.lit("").alias("k2"),
-                                 "requested_at", "response_id", "year", "value"))
+        latest = latest_per_key(rate_batch.select("country_code", *RESPONSE_ORDER), ["country_code"], RESPONSE_ORDER)
+        values = response_rates(with_rate_checks(chosen(rate_batch, latest))).withColumnRenamed("fx_rate", "value")
+        parts.append(series_rows("rate", latest, values, F.col("country_code"), F.lit("")))
     if indicator_batch is not None:
-        ic = with_indicator_checks(distinct_responses(indicator_batch))
-        meta = ic.select("response_id", F.col("source_code").alias("k1"), F.col("indicator_code").alias("k2"),
-                         "requested_at")
-        items = drop_missing(indicator_items(ic, indicator_specs))
+        subject = ["source_code", "indicator_code"]
+        latest = latest_per_key(indicator_batch.select(*subject, *RESPONSE_ORDER), subject, RESPONSE_ORDER)
+        items = drop_missing(indicator_items(with_indicator_checks(chosen(indicator_batch, latest)), indicator_specs))
         values = items.groupBy("response_id", "year").agg(F.max_by("value", "pos").alias("value"))
-        markers = ic.select("response_id", F.lit(None).cast("int").alias("year"), F.lit(None).cast("double").alias("value"))
-        rows = values.unionByName(markers).join(meta, "response_id")
-        parts.append(rows.select(F.lit("indicator").alias("kind"), "k1", "k2", "requested_at", "response_id",
-                                 "year", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+        parts.append(series_rows("indicator", latest, values, *map(F.col, subject)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def series_rows(kind: str, latest: DataFrame, values: DataFrame, k1: Column, k2: Column) -> DataFrame:
+    """The annual ``values`` of the ``latest`` responses and their marker rows, as ``SERIES_STATE``."""
+    markers = latest.select("response_id", F.lit(None).cast("int").alias("year"), F.lit(None).cast("double").alias("value"))
+    rows = values.select("response_id", "year", "value").unionByName(markers).join(latest, "response_id")
+    return rows.select(F.lit(kind).alias("kind"), k1.alias("k1"), k2.alias("k2"), "requested_at", "response_id", "year", "value")
 
 
 def merge_series_state(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:

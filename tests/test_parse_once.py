@@ -8,6 +8,7 @@ import pytest
 from macrospark import jobs, schemas
 from macrospark.operators.history import quote_history_merge
 from macrospark.sources.responses import with_indicator_checks, with_rate_checks
+from macrospark.streaming.jobs import response_series
 
 
 def plan(df) -> str:
@@ -42,3 +43,13 @@ def test_the_latest_quotes_are_found_without_a_sort(spark):
     assert "Sort" not in plan(merged)
     assert {(str(r.quote_date), r.fx_rate, r.response_id) for r in merged.collect()} == {
         ("2024-01-02", 2.0, 2), ("2024-01-03", 9.0, 1)}
+
+
+def test_a_micro_batch_gives_only_the_latest_response_of_an_entity(spark, odd):
+    specs = spark.read.parquet(f"{odd}/indicator_specs.parquet")
+    rows = response_series(rate_rows(
+        spark, (1, "A", 1, 200, '{"rates":{"2024-01-02":{"AAA":1.0}}}'), (2, "A", 2, 500, None),
+        (3, "B", 1, 200, '{"rates":{"2024-01-02":{"AAA":4.0}}}')), None, specs).collect()
+    assert {(r.k1, r.response_id, r.year, r.value) for r in rows} == {
+        ("A", 2, None, None), ("A", 2, 2024, 1.0), ("A", 2, 2025, 1.0), ("A", 2, 2026, 1.0),
+        ("B", 3, None, None), ("B", 3, 2024, 4.0)}
