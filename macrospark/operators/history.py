@@ -115,7 +115,8 @@ def currency_comovement(history: DataFrame) -> DataFrame:
     A day joins each currency once with each other, however many responses landed, and
     the co-moments of a pair are merged before the shuffle.
     """
-    a, b = (daily_changes(history).select("quote_date", "prev_date", F.col("currency_code").alias(f"currency_{x}"),
+    changes = stored(daily_changes(history), "daily-changes")  # read for both sides of the join
+    a, b = (changes.select("quote_date", "prev_date", F.col("currency_code").alias(f"currency_{x}"),
                              F.col("change").alias(x)) for x in "ab")
     days = ["quote_date", "prev_date"]
     alike = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))  # corr fails on constants

@@ -30,7 +30,7 @@ def test_a_filter_on_usability_does_not_parse_again(spark, odd, checks, table):
     assert not re.search(r"Filter .*from_json", plan(unusable))
 
 
-@pytest.mark.parametrize("job", [jobs.rate_revisions])
+@pytest.mark.parametrize("job", [jobs.rate_revisions, jobs.currency_comovement])
 def test_rows_compared_with_each_other_are_stored_first(spark, odd, job):
     assert "from_json" not in plan(job(spark, odd))
 
