@@ -53,3 +53,8 @@ def test_a_micro_batch_gives_only_the_latest_response_of_an_entity(spark, odd):
     assert {(r.k1, r.response_id, r.year, r.value) for r in rows} == {
         ("A", 2, None, None), ("A", 2, 2024, 1.0), ("A", 2, 2025, 1.0), ("A", 2, 2026, 1.0),
         ("B", 3, None, None), ("B", 3, 2024, 4.0)}
+
+
+def test_fact_history_sorts_no_rate_bodies(spark, odd):
+    sorts = re.findall(r"SortAggregate\(.*", plan(jobs.fact_history(spark, odd)))
+    assert not [s for s in sorts if "first(body" in s and "first(country_code" in s]
