@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macrospark.functions.columns import url_start_year, utc_date
 from macrospark.operators.common import ensure_labels, latest_per_key
 from macrospark.operators.series import override_cleanup
-from macrospark.sources.responses import RESPONSE_ORDER, latest_rate_responses
+from macrospark.sources.responses import RESPONSE_ORDER, chosen, latest_rate_responses, with_rate_checks
 
 
 def last_attempts(checked: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,14 +96,15 @@ def shared_currency_conflicts(rate_checked: DataFrame) -> DataFrame:
             .where((F.col("entities") >= 2) & (F.col("usable_entities") > 0) & (F.col("fallback_entities") > 0)))
 
 
-def fallback_exposure(countries: DataFrame, rate_overrides: DataFrame, rate_checked: DataFrame,
+def fallback_exposure(countries: DataFrame, rate_overrides: DataFrame, rate_responses: DataFrame,
                       dim_countries: DataFrame, dim_time: DataFrame, facts: DataFrame,
                       last_year: int = 2026) -> DataFrame:
-    """Stored rates the next load would overwrite with the constant fallback."""
+    """Stored rates the next load would overwrite with the constant fallback. Only the
+    responses that this load would use are parsed."""
     overridden = override_cleanup(rate_overrides).select("currency_code").distinct()
     fetched = countries.join(overridden, "currency_code", "left_anti")
-    latest = latest_rate_responses(fetched, rate_checked).select("country_code", "response_id")
-    failing = (rate_checked.join(latest, ["country_code", "response_id"], "left_semi")
+    latest = latest_rate_responses(fetched, rate_responses)
+    failing = (with_rate_checks(chosen(rate_responses, latest))
                .where(~F.col("usable"))
                .select("country_code", "reason", url_start_year("url").alias("_start")))
     years = failing.select("country_code", "reason",

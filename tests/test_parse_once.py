@@ -58,3 +58,8 @@ def test_a_micro_batch_gives_only_the_latest_response_of_an_entity(spark, odd):
 def test_fact_history_sorts_no_rate_bodies(spark, odd):
     sorts = re.findall(r"SortAggregate\(.*", plan(jobs.fact_history(spark, odd)))
     assert not [s for s in sorts if "first(body" in s and "first(country_code" in s]
+
+
+def test_exposure_parses_only_what_the_next_load_uses(spark, odd):
+    text = plan(jobs.fallback_exposure(spark, odd))
+    assert text.index("from_json") < text.index("LeftSemi")
