@@ -17,7 +17,7 @@ from macrospark.operators.common import latest_per_key, stored
 from macrospark.operators.series import annual_mean
 from macrospark.sources.parsing import drop_missing, indicator_items, rate_quotes
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # no line break behind it, as $ would allow
 ORDER = ["requested_at", "response_id"]
 
 
@@ -38,14 +38,6 @@ def response_order() -> Column:
     return (micros * number(2**64) + F.col("response_id")).cast("decimal(38, 0)")
 
 
-def dated_quotes(rate_checked: DataFrame, *carried: str) -> DataFrame:
-    """(response_id, currency_code, quote_date, fx_rate) and the ``carried`` columns of the
-    response for each quote with a value and a calendar date."""
-    return (rate_quotes(rate_checked, *carried).where(F.col("fx_rate").isNotNull())
-            .select("response_id", "currency_code", iso_date("quote_date").alias("quote_date"), "fx_rate", *carried)
-            .where(F.col("quote_date").isNotNull()))
-
-
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """Per (currency_code, quote_date) the quote of the latest response; ``_order`` is its
     ``response_order``."""
@@ -55,9 +47,15 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 def response_quotes(rate_checked: DataFrame) -> DataFrame:
     """One quote per (currency_code, quote_date) from the latest usable response quoting it,
-    with the time of its request."""
+    with the time of its request. Redeliveries change nothing.
+
+    Quotes are merged by the text of their date, which is read as a date only then: once for
+    each day of a currency instead of once for each quote.
+    """
     ordered = rate_checked.withColumn("_order", response_order())
-    return latest_quotes(dated_quotes(ordered, "requested_at", "_order"))
+    quotes = rate_quotes(ordered, "requested_at", "_order").where(F.col("fx_rate").isNotNull())
+    return (latest_quotes(quotes).withColumn("quote_date", iso_date("quote_date"))
+            .where(F.col("quote_date").isNotNull()))
 
 
 def quote_history_merge(rate_checked: DataFrame) -> DataFrame:
