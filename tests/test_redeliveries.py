@@ -24,7 +24,10 @@ def sorts_before_parsing(df) -> bool:
     return "Sort" in rates[rates.rindex("from_json"):]
 
 
-@pytest.mark.parametrize("job", [jobs.quote_history_merge, jobs.constant_fallback, jobs.response_quarantine])
+@pytest.mark.parametrize("job", [
+    jobs.quote_history_merge, jobs.constant_fallback, jobs.response_quarantine,
+    jobs.currency_annual_history,
+])
 def test_bodies_are_not_sorted(spark, odd, job):
     assert not sorts_before_parsing(job(spark, odd))
 
