@@ -27,6 +27,7 @@ def sorts_before_parsing(df) -> bool:
 @pytest.mark.parametrize("job", [
     jobs.quote_history_merge, jobs.constant_fallback, jobs.response_quarantine,
     jobs.currency_annual_history,
+    jobs.currency_volatility,
 ])
 def test_bodies_are_not_sorted(spark, odd, job):
     assert not sorts_before_parsing(job(spark, odd))
