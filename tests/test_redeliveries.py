@@ -28,6 +28,7 @@ def sorts_before_parsing(df) -> bool:
     jobs.quote_history_merge, jobs.constant_fallback, jobs.response_quarantine,
     jobs.currency_annual_history,
     jobs.currency_volatility,
+    jobs.approx_quote_quantiles,
 ])
 def test_bodies_are_not_sorted(spark, odd, job):
     assert not sorts_before_parsing(job(spark, odd))
