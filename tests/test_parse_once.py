@@ -30,6 +30,18 @@ def test_a_filter_on_usability_does_not_parse_again(spark, odd, checks, table):
     assert not re.search(r"Filter .*from_json", plan(unusable))
 
 
+def test_years_and_not_all_dates_are_checked(spark, odd):
+    assert "RLIKE(substring_index" not in plan(jobs.response_quarantine(spark, odd))
+
+
+def test_one_bad_year_among_many_dates_is_found(spark):
+    rows = with_rate_checks(rate_rows(
+        spark, (1, "A", 1, 200, '{"rates":{"2024-01-02":{"AAA":1},"2024-01-03":{"AAA":1}," 2025 -x":{"AAA":1}}}'),
+        (2, "A", 1, 200, '{"rates":{"2024-01-02":{"AAA":1},"2024-01-03":{"AAA":1},"99999999999-01-01":{"AAA":1}}}'),
+        (3, "A", 1, 200, '{"rates":{"2024-01-02":{"AAA":1},"-2024":{"AAA":1}}}')))
+    assert {r.response_id: r.reason for r in rows.collect()} == {1: None, 2: "bad_key", 3: "bad_key"}
+
+
 @pytest.mark.parametrize("job", [jobs.rate_revisions, jobs.currency_comovement])
 def test_rows_compared_with_each_other_are_stored_first(spark, odd, job):
     assert "from_json" not in plan(job(spark, odd))
