@@ -50,11 +50,13 @@ def response_quotes(rate_checked: DataFrame) -> DataFrame:
     with the time of its request. Redeliveries change nothing.
 
     Quotes are merged by the text of their date, which is read as a date only then: once for
-    each day of a currency instead of once for each quote.
+    each day of a currency instead of once for each quote. The date comes out of a generator,
+    as Spark would move a filter on it below the merge.
     """
     ordered = rate_checked.withColumn("_order", response_order())
     quotes = rate_quotes(ordered, "requested_at", "_order").where(F.col("fx_rate").isNotNull())
-    return (latest_quotes(quotes).withColumn("quote_date", iso_date("quote_date"))
+    merged = latest_quotes(quotes)
+    return (merged.select(*[F.explode(F.array(iso_date(c))).alias(c) if c == "quote_date" else c for c in merged.columns])
             .where(F.col("quote_date").isNotNull()))
 
 

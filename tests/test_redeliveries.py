@@ -34,6 +34,14 @@ def test_bodies_are_not_sorted(spark, odd, job):
     assert not sorts_before_parsing(job(spark, odd))
 
 
+@pytest.mark.parametrize("job", [
+    jobs.rate_reconciliation,
+])
+def test_no_date_is_read_before_merging(spark, odd, job):
+    text = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE(quote_date" in text and "RLIKE(quote_date" not in text[text.index("partial_max_by(fx_rate"):]
+
+
 def test_a_failed_response_falls_back_once(spark):
     rows = constant_fallback(checked(spark, '{"rates":{}}')).collect()
     assert sorted((r.response_id, r.year, r.fx_rate) for r in rows) == [(0, 2025, 1.0), (0, 2026, 1.0)]
