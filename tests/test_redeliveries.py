@@ -36,6 +36,7 @@ def test_bodies_are_not_sorted(spark, odd, job):
 
 @pytest.mark.parametrize("job", [
     jobs.rate_reconciliation,
+    jobs.override_drift,
 ])
 def test_no_date_is_read_before_merging(spark, odd, job):
     text = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
