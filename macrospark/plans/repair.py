@@ -14,7 +14,7 @@ from macrospark.operators.history import currency_annual_history, indicator_hist
 from macrospark.operators.series import align_series, override_cleanup
 from macrospark.plans.load import LoadInputs
 from macrospark.plans.warehouse import Warehouse, resolve_keys
-from macrospark.sources.responses import distinct_responses, spread_responses, with_indicator_checks, with_rate_checks
+from macrospark.sources.responses import distinct_responses, gathered_responses, with_indicator_checks, with_rate_checks
 
 
 def best_known(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def best_known(inputs: LoadInputs, dim_countries: DataFrame, dim_time: DataFrame
     Overridden currencies take their overrides only, and the base currency has the rate 1.
     """
     overrides = override_cleanup(inputs.rate_overrides).select("currency_code", "year", "fx_rate")
-    quoted = currency_annual_history(quote_history_merge(with_rate_checks(spread_responses(inputs.rate_responses))))
+    quoted = currency_annual_history(quote_history_merge(with_rate_checks(gathered_responses(inputs.rate_responses))))
     base = dim_time.select(F.lit(schemas.BASE_CURRENCY).alias("currency_code"), "year", F.lit(1.0).alias("fx_rate"))
     others = (quoted.where(F.col("currency_code") != schemas.BASE_CURRENCY).select("currency_code", "year", "fx_rate")
               .unionByName(base).join(overrides.select("currency_code").distinct(), "currency_code", "left_anti"))

@@ -16,7 +16,7 @@ from macrospark.operators.series import align_series, override_cleanup, response
 from macrospark.plans.warehouse import resolve_keys, upsert
 from macrospark.sources.parsing import drop_missing, indicator_items
 from macrospark.sources.responses import (
-    RESPONSE_ORDER, chosen, entity_indicator_pairs, spread_responses, with_indicator_checks, with_rate_checks)
+    RESPONSE_ORDER, chosen, entity_indicator_pairs, gathered_responses, with_indicator_checks, with_rate_checks)
 
 
 def response_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -165,7 +165,7 @@ QUOTE_HISTORY = T.StructType([
 
 def quote_candidates(responses: DataFrame) -> DataFrame:
     """Per (currency, date), the latest quote among ``responses``."""
-    return response_quotes(with_rate_checks(spread_responses(responses)))
+    return response_quotes(with_rate_checks(gathered_responses(responses)))
 
 
 def merge_quotes(current: DataFrame | None, candidates: DataFrame) -> DataFrame:

@@ -7,15 +7,19 @@ import pytest
 from macrospark import jobs, schemas
 from macrospark.operators.history import quote_history_merge
 from macrospark.operators.series import constant_fallback
-from macrospark.sources.responses import response_quarantine, spread_responses, with_rate_checks
+from macrospark.sources.responses import gathered_responses, response_quarantine, spread_responses, with_rate_checks
 
 
-def checked(spark, *bodies):
+def responses(spark, *bodies):
     """Made-up responses to one rate request, each delivered twice."""
     at = dt.datetime(2024, 5, 1)
     rows = [(i, 1, "A", "AAA", "https://rates.invalid/2025-01-01..2026-12-31", at, at, 200, body, None)
             for i, body in enumerate(bodies)]
-    return with_rate_checks(spread_responses(spark.createDataFrame(rows * 2, schemas.RATE_RESPONSES)))
+    return spark.createDataFrame(rows * 2, schemas.RATE_RESPONSES)
+
+
+def checked(spark, *bodies):
+    return with_rate_checks(spread_responses(responses(spark, *bodies)))
 
 
 def sorts_before_parsing(df) -> bool:
@@ -46,6 +50,22 @@ def test_no_date_is_read_before_merging(spark, odd, job):
     assert "RLIKE(quote_date" in text and "RLIKE(quote_date" not in text[text.index("partial_max_by(fx_rate"):]
 
 
+@pytest.mark.parametrize("job", [
+    jobs.override_drift,
+])
+def test_quotes_of_a_currency_are_merged_together(spark, odd, job):
+    text = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    below = text[text.index("partial_max_by(fx_rate"):]
+    assert "REBALANCE_PARTITIONS_BY_COL" in below[:below.index("FileScan")]
+
+
+def test_the_latest_quote_wins_wherever_its_response_lies(spark):
+    quotes = [f'{{"rates":{{"2024-01-02":{{"AAA":{i}.0}},"2024-01-{10 + i}":{{"AAA":1.0}}}}}}' for i in range(9)]
+    merged = quote_history_merge(with_rate_checks(gathered_responses(responses(spark, *quotes)))).collect()
+    assert len(merged) == 10
+    assert [(r.fx_rate, r.response_id) for r in merged if str(r.quote_date) == "2024-01-02"] == [(8.0, 8)]
+
+
 def test_a_failed_response_falls_back_once(spark):
     rows = constant_fallback(checked(spark, '{"rates":{}}')).collect()
     assert sorted((r.response_id, r.year, r.fx_rate) for r in rows) == [(0, 2025, 1.0), (0, 2026, 1.0)]
